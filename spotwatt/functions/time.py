@@ -20,18 +20,25 @@ WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 # Instant with a 'T' or a space, and an offset (+HHMM, +HH:MM, -HHMM, -HH:MM) or Z.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})$"
 
+# The same with optional fractional seconds, as in service responses (2025-03-01T22:00:00.000Z).
+INSTANT_WITH_FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+
 
 def parse_wall_time(text: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` as TIMESTAMP_NTZ; anything else (or an invalid date) is null."""
     return F.when(text.rlike(WALL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_instant(text: Column) -> Column:
-    """An instant with an offset or ``Z`` as TIMESTAMP; null when it does not parse."""
+def parse_instant(text: Column, fractional_seconds: bool = False) -> Column:
+    """An instant with an offset or ``Z`` as TIMESTAMP; null when it does not parse.
+
+    Seconds are whole unless ``fractional_seconds`` allows a fraction.
+    """
+    pattern = INSTANT_WITH_FRACTION_PATTERN if fractional_seconds else INSTANT_PATTERN
     iso = F.regexp_replace(
         F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T"), r"([+-]\d{2})(\d{2})$", "$1:$2"
     )
-    return F.when(text.rlike(INSTANT_PATTERN), iso.try_cast("timestamp"))
+    return F.when(text.rlike(pattern), iso.try_cast("timestamp"))
 
 
 def local_to_instant(wall: Column, zone: str = ZONE) -> Column:

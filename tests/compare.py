@@ -40,9 +40,18 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(value) -> bool:
+    if isinstance(value, (list, dict, tuple)):
+        return False
+    try:
+        return bool(pd.isna(value))
+    except (TypeError, ValueError):
+        return False
+
+
 def _equal(a, b, rel: float, abs_: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null = _is_null(a)
+    b_null = _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, float) or isinstance(b, float):
