@@ -62,7 +62,7 @@ def utc_wall_time(ts: Column) -> Column:
 def format_local_with_offset(ts: Column, zone: str = ZONE) -> Column:
     """Render an instant as ``YYYY-MM-DDTHH:MM:SS+HHMM`` with the offset in force in ``zone``."""
     local = instant_to_local(ts, zone)
-    offset = F.timestampdiff("MINUTE", utc_wall_time(ts), local)
+    offset = F.timestamp_diff("MINUTE", utc_wall_time(ts), local)
     sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
     minutes = F.abs(offset)
     return F.concat(
