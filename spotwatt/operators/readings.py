@@ -8,8 +8,8 @@ position, added on the wall clock.
 
 Documents are exploded per row, so parallelism comes from the number of
 documents and no document is ever collected.  Copies of a document (same
-``doc_id``) are removed after flattening with a full-row ``distinct``, a hash
-aggregation whose map-side step already drops copies that share a task.
+``doc_id``) are dropped on whole documents where a query lists readings, and
+are absorbed by the last-wins aggregation where readings are deduplicated.
 """
 
 from __future__ import annotations
@@ -27,6 +27,21 @@ def _non_empty(arr: Column) -> Column:
     return F.coalesce(F.size(arr) > 0, F.lit(False))
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread documents over every core before they are exploded.
+
+    A document is one row holding a year of readings, so a scan of a few large
+    row groups yields fewer tasks than cores and each task explodes millions of
+    readings.  When the scan has fewer partitions than the default parallelism
+    the documents are shuffled round-robin (a small shuffle of whole documents);
+    a large scan already has enough partitions and is left alone.
+    """
+    target = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < target:
+        return docs.repartition(target)
+    return docs
+
+
 def month_elements(docs: DataFrame) -> DataFrame:
     """One row per element of ``months``: document columns, ``month_pos`` (0-based) and ``m``."""
     return docs.select(*_DOC_COLUMNS, "fetched_at", F.posexplode("months").alias("month_pos", "m"))
@@ -59,7 +74,7 @@ def flatten_readings(docs: DataFrame) -> DataFrame:
     on the landing order, in which copies tie and agree.
     """
     chosen, use_netted, _ = _series(F.col("m"))
-    exploded = month_elements(docs).select(
+    exploded = month_elements(spread_documents(docs)).select(
         *_DOC_COLUMNS, "fetched_at", F.col("month_pos").cast("int").alias("month_pos"),
         F.col("m.month").alias("month"), use_netted.alias("netted"),
         F.posexplode(chosen).alias("pos", "r"),
@@ -76,9 +91,23 @@ def flatten_readings(docs: DataFrame) -> DataFrame:
     return readings.where(F.col("ts_local").isNotNull() & F.col("consumption_kwh").isNotNull())
 
 
+def dedupe_documents(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``.
+
+    Rows with the same ``doc_id`` are exact copies, so any one may be kept.  The
+    aggregation drops copies inside each task before the shuffle, so even a
+    document repeated very often sends at most one copy per task.
+    """
+    return docs.dropDuplicates(["doc_id"])
+
+
 def meter_readings(docs: DataFrame) -> DataFrame:
-    """One row per reading of each document's chosen series, copies of a document counted once."""
-    return flatten_readings(docs).drop("fetched_at").distinct()
+    """One row per reading of each document's chosen series, copies of a document counted once.
+
+    Copies are dropped on whole documents before flattening: one shuffle of
+    documents is far cheaper than hashing every reading.
+    """
+    return flatten_readings(dedupe_documents(docs)).drop("fetched_at")
 
 
 def latest_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:
