@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import parse_price_text, with_vat
 from spotwatt.functions.time import local_to_instant, parse_instant, parse_wall_time
+from spotwatt.operators.dedupe import keep_last
 from spotwatt.operators.joins import broadcast_if_small
 from spotwatt.settings import VAT_RATE, ZONE
 
@@ -22,12 +23,10 @@ def spot_prices_with_vat(feed: DataFrame, vat_rate: Decimal | str | float = VAT_
     records = feed.select(
         "fetch_id", "fetched_at", "pos", parse_wall_time(F.col("timeStamp")).alias("ts_local"), "value",
     ).where(F.col("ts_local").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
-    last = records.groupBy("ts_local").agg(
-        F.max_by(F.struct("value", "fetch_id"), F.struct("fetched_at", "fetch_id", "pos")).alias("w"))
+    last = keep_last(records, ["ts_local"], order=["fetched_at", "fetch_id", "pos"], values=["value", "fetch_id"])
     return last.select(
         "ts_local", local_to_instant(F.col("ts_local"), zone).alias("ts"),
-        with_vat(F.col("w.value"), vat_rate).alias("price_cents_per_kwh"),
-        F.col("w.fetch_id").alias("fetch_id"),
+        with_vat(F.col("value"), vat_rate).alias("price_cents_per_kwh"), "fetch_id",
     )
 
 
@@ -54,13 +53,9 @@ def price_file_values(lines: DataFrame) -> DataFrame:
         parse_wall_time(F.element_at("fields", ts_at.cast("int"))).alias("ts_local"),
         parse_price_text(F.element_at("fields", value_at.cast("int"))).alias("price"),
     ).where(F.col("ts_local").isNotNull() & F.col("price").isNotNull())
-    last = parsed.groupBy("ts_local").agg(
-        F.max_by(F.struct("price", "file_name", "line_no"),
-                 F.struct("landed_at", "file_name", "line_no")).alias("w"))
-    return last.select(
-        "ts_local", F.col("w.price").alias("price_cents_per_kwh"),
-        F.col("w.file_name").alias("file_name"), F.col("w.line_no").alias("line_no"),
-    )
+    last = keep_last(parsed, ["ts_local"], order=["landed_at", "file_name", "line_no"],
+                     values=["price", "file_name", "line_no"])
+    return last.select("ts_local", F.col("price").alias("price_cents_per_kwh"), "file_name", "line_no")
 
 
 def price_interval_rows(responses: DataFrame) -> DataFrame:

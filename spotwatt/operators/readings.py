@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.time import local_to_instant, parse_wall_time
+from spotwatt.operators.dedupe import keep_last
 from spotwatt.settings import ZONE
 
 _DOC_COLUMNS = ["doc_id", "meter_id", "role", "year"]
@@ -117,12 +118,11 @@ def latest_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     corrects an earlier one and a repeated hour in one array keeps its later
     position.  ``ts`` is the hour's instant in ``zone``.
     """
-    order = F.struct("fetched_at", "doc_id", "month_pos", "pos")
-    last = readings.groupBy("meter_id", "role", "ts_local").agg(
-        F.max_by(F.struct("consumption_kwh", "doc_id"), order).alias("w"))
+    last = keep_last(readings, ["meter_id", "role", "ts_local"],
+                     order=["fetched_at", "doc_id", "month_pos", "pos"], values=["consumption_kwh", "doc_id"])
     return last.select(
         "meter_id", "role", "ts_local", local_to_instant(F.col("ts_local"), zone).alias("ts"),
-        F.col("w.consumption_kwh").alias("consumption_kwh"), F.col("w.doc_id").alias("doc_id"),
+        "consumption_kwh", "doc_id",
     )
 
 

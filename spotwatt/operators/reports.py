@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.time import instant_to_local, utc_wall_time
+from spotwatt.operators.dedupe import chronological
 from spotwatt.settings import DEFAULT_FIXED_PRICE, ZONE
 
 
@@ -328,8 +329,7 @@ def last_hours(stored: DataFrame, n: int = 5) -> DataFrame:
     The rank filter lets Spark apply a per-task group limit before the shuffle,
     so each task ships at most ``n`` rows per meter.
     """
-    w = Window.partitionBy("meter_id").orderBy(F.col("timestamp").desc())
-    ranked = stored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = chronological(stored, "timestamp", last=n)
     return ranked.select("meter_id", "rank", "timestamp", "consumption_kWh", "price_cents_per_kWh", "cost_euros")
 
 
