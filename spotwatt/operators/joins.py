@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +12,15 @@ from spotwatt.settings import BROADCAST_MAX_ROWS
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``side`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count is one cheap job over the lookup side (price tables hold one row
-    per wall-clock hour, headers one row per file).  Beyond the bound the side
-    is returned unhinted and Spark plans a shuffle join, which adaptive
+    The side is cached while it is counted, so the join reuses the counted rows
+    instead of computing them again; lookup sides here are small by nature
+    (price tables hold one row per wall-clock hour, headers and quarantined
+    names one row per file).  Beyond the bound the cache is dropped and the
+    side is returned unhinted: Spark plans a shuffle join, which adaptive
     execution can still turn into a broadcast or split on skew at run time.
     """
-    if side.count() <= max_rows:
-        return F.broadcast(side)
+    cached = side.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return side
