@@ -10,13 +10,17 @@ def keep_last(df: DataFrame, keys: list[str], order: list[str], values: list[str
     """One row per ``keys``: the ``values`` of the row greatest in ``order``.
 
     ``order`` lists the columns of the source order (for example landing time,
-    then file and line), so the last record in that order wins.  Unlike
-    ``dropDuplicates`` the winner is deterministic.  The aggregation keeps one
-    candidate per key inside each task before the shuffle, so a key repeated
-    very often still sends one row per task.
+    then file and line), so the last record in that order wins.  The order and
+    value columns are packed into one struct, order first, and the greatest
+    struct is kept: unlike ``dropDuplicates`` the winner is deterministic, even
+    for rows equal in every order column.  The aggregation keeps one candidate
+    per key inside each task before the shuffle, so a key repeated very often
+    still sends one row per task.
     """
-    last = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
-    return last.select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                      *[F.col(v).alias(f"_v{j}") for j, v in enumerate(values)])
+    last = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last._v{j}").alias(v) for j, v in enumerate(values)])
 
 
 def chronological(df: DataFrame, key: str, first: int | None = None, last: int | None = None,
