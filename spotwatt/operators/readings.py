@@ -132,6 +132,22 @@ def consumption_readings(docs: DataFrame, zone: str = ZONE) -> DataFrame:
     return latest_readings(flat, zone).where(F.col("role") == "consumption")
 
 
+def production_readings(docs: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Deduplicated readings of production meters only (energy fed into the grid)."""
+    flat = flatten_readings(docs.where(F.col("role") == "production"))
+    return latest_readings(flat, zone).where(F.col("role") == "production")
+
+
+def monthly_energy(latest: DataFrame) -> DataFrame:
+    """Per meter and local 'YYYY-MM' month: hours with a reading, energy, and first and last hour."""
+    return latest.groupBy("meter_id", F.date_format("ts_local", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("consumption_kwh").alias("total_kwh"),
+        F.min("ts_local").alias("first_ts_local"),
+        F.max("ts_local").alias("last_ts_local"),
+    )
+
+
 def fetch_coverage_log(docs: DataFrame) -> DataFrame:
     """Per document and month element with raw readings: count, first and last ``t`` by position.
 

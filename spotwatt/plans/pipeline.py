@@ -40,6 +40,16 @@ def fetch_coverage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.fetch_coverage_log(read_meter_documents(spark, tables_dir))
 
 
+def production_monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production meter and local month: energy produced, from deduplicated production readings.
+
+    Production documents are fetched alongside consumption documents; this
+    report shows what a household fed into the grid each month.
+    """
+    use_utc(spark)
+    return readings.monthly_energy(readings.production_readings(read_meter_documents(spark, tables_dir)))
+
+
 def spot_prices_with_vat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spot feed as one VAT-inclusive price per wall-clock hour."""
     use_utc(spark)

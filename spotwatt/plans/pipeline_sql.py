@@ -68,6 +68,12 @@ LATEST_READINGS_SQL = _READINGS + """
 SELECT meter_id, role, ts_local, ts, consumption_kwh, doc_id FROM latest
 """
 
+PRODUCTION_MONTHLY_ENERGY_SQL = _READINGS + """
+SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, COUNT(*) AS hours, SUM(consumption_kwh) AS total_kwh,
+       MIN(ts_local) AS first_ts_local, MAX(ts_local) AS last_ts_local
+FROM latest WHERE role = 'production' GROUP BY 1, 2
+"""
+
 FETCH_COVERAGE_LOG_SQL = _ELEMENTS + """
 SELECT doc_id, meter_id, role, year, month_pos, month, CAST(len(m.hourly_values) AS INTEGER) AS readings,
        m.hourly_values[1].t AS first_t, m.hourly_values[-1].t AS last_t,
