@@ -28,5 +28,7 @@ CONSUMPTION_POINT_TYPE = "kulutus"
 PRODUCTION_DEVICE_NAME = "Tuotannon virtuaalilaite"
 PRODUCTION_SITE_DESCRIPTION = "Liittymällä tuotannon käyttöpaikka."
 
-# Largest row count a lookup side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a lookup side may have to be broadcast to every task.  The
+# sides passed in are narrow (an hour and a price, a file name, a header), so
+# this keeps a broadcast to a few tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
