@@ -132,6 +132,25 @@ def consumption_readings(docs: DataFrame, zone: str = ZONE) -> DataFrame:
     return latest_readings(flat, zone).where(F.col("role") == "consumption")
 
 
+def netted_share(docs: DataFrame) -> DataFrame:
+    """Per consumption meter and local month: how many deduplicated hours use netted readings.
+
+    An hour is netted when its winning reading (last in landing order) came from
+    a netted series, i.e. the household's own production was already
+    subtracted.  ``netted_share`` is netted hours over all hours.
+    """
+    flat = flatten_readings(docs.where(F.col("role") == "consumption"))
+    last = keep_last(flat, ["meter_id", "ts_local"], order=["fetched_at", "doc_id", "month_pos", "pos"],
+                     values=["netted", "consumption_kwh"])
+    monthly = last.groupBy("meter_id", F.date_format("ts_local", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count(F.when(F.col("netted"), True)).alias("netted_hours"),
+        F.sum(F.when(F.col("netted"), F.col("consumption_kwh"))).alias("netted_kwh"),
+        F.sum("consumption_kwh").alias("total_kwh"),
+    )
+    return monthly.withColumn("netted_share", F.col("netted_hours") / F.col("hours"))
+
+
 def production_readings(docs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Deduplicated readings of production meters only (energy fed into the grid)."""
     flat = flatten_readings(docs.where(F.col("role") == "production"))

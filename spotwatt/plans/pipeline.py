@@ -50,6 +50,12 @@ def production_monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame
     return readings.monthly_energy(readings.production_readings(read_meter_documents(spark, tables_dir)))
 
 
+def netted_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumption meter and local month: the share of hours costed on netted readings."""
+    use_utc(spark)
+    return readings.netted_share(read_meter_documents(spark, tables_dir))
+
+
 def spot_prices_with_vat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spot feed as one VAT-inclusive price per wall-clock hour."""
     use_utc(spark)

@@ -74,6 +74,19 @@ SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, COUNT(*) AS hours, SUM(co
 FROM latest WHERE role = 'production' GROUP BY 1, 2
 """
 
+NETTED_SHARE_SQL = _READINGS + """
+, nl AS (SELECT meter_id, ts_local, netted, consumption_kwh
+         FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY meter_id, ts_local
+                                            ORDER BY fetched_at DESC, doc_id DESC, month_pos DESC, pos DESC) AS rn
+               FROM readings WHERE role = 'consumption')
+         WHERE rn = 1)
+SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, COUNT(*) AS hours,
+       COUNT(*) FILTER (WHERE netted) AS netted_hours,
+       SUM(consumption_kwh) FILTER (WHERE netted) AS netted_kwh, SUM(consumption_kwh) AS total_kwh,
+       COUNT(*) FILTER (WHERE netted) / COUNT(*) AS netted_share
+FROM nl GROUP BY 1, 2
+"""
+
 FETCH_COVERAGE_LOG_SQL = _ELEMENTS + """
 SELECT doc_id, meter_id, role, year, month_pos, month, CAST(len(m.hourly_values) AS INTEGER) AS readings,
        m.hourly_values[1].t AS first_t, m.hourly_values[-1].t AS last_t,

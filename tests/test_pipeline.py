@@ -11,6 +11,7 @@ CASES = [
     ("latest_readings", ["meter_id", "role", "ts_local"]),
     ("fetch_coverage_log", ["doc_id", "month_pos"]),
     ("production_monthly_energy", ["meter_id", "month"]),
+    ("netted_share", ["meter_id", "month"]),
     ("spot_prices_with_vat", ["ts_local"]),
     ("price_file_values", ["ts_local"]),
     ("priced_readings", ["meter_id", "ts_local"]),
