@@ -58,6 +58,24 @@ def price_file_values(lines: DataFrame) -> DataFrame:
     return last.select("ts_local", F.col("price").alias("price_cents_per_kwh"), "file_name", "line_no")
 
 
+def price_file_drift(file_prices: DataFrame, spot_prices: DataFrame) -> DataFrame:
+    """Per wall-clock hour with both prices: the landed file value against the feed with VAT.
+
+    ``difference`` is file minus feed, in cents/kWh; ``matches`` is true when
+    they agree to the cent.  Both sides hold one row per hour, so the join is
+    bounded by the calendar.
+    """
+    feed = broadcast_if_small(spot_prices.select(
+        "ts_local", F.col("price_cents_per_kwh").alias("feed_price"), "fetch_id"))
+    joined = file_prices.select(
+        "ts_local", F.col("price_cents_per_kwh").alias("file_price"), "file_name").join(feed, "ts_local")
+    difference = F.col("file_price") - F.col("feed_price")
+    return joined.select(
+        "ts_local", "file_price", "feed_price", difference.alias("difference"),
+        (F.abs(difference) < 0.005).alias("matches"), "file_name", "fetch_id",
+    )
+
+
 def price_interval_rows(responses: DataFrame) -> DataFrame:
     """One row per interval of every current-price response, bounds as UTC instants."""
     return responses.select(

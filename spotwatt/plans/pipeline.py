@@ -68,6 +68,13 @@ def price_file_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.price_file_values(read_price_csv_lines(spark, tables_dir))
 
 
+def price_file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wall-clock hour: the landed price-file value against the spot feed with VAT."""
+    use_utc(spark)
+    return prices.price_file_drift(prices.price_file_values(read_price_csv_lines(spark, tables_dir)),
+                                   prices.spot_prices_with_vat(read_spot_feed(spark, tables_dir)))
+
+
 def priced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumption readings paired with their hour's price from the landed price files."""
     use_utc(spark)

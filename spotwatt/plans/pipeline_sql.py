@@ -134,6 +134,13 @@ PRICE_FILE_VALUES_SQL = "WITH " + _FILE_PRICES + """
 SELECT ts_local, price_cents_per_kwh, file_name, line_no FROM file_prices
 """
 
+PRICE_FILE_DRIFT_SQL = "WITH " + _FILE_PRICES + ", " + _SPOT + """
+SELECT f.ts_local, f.price_cents_per_kwh AS file_price, s.price_cents_per_kwh AS feed_price,
+       f.price_cents_per_kwh - s.price_cents_per_kwh AS difference,
+       abs(f.price_cents_per_kwh - s.price_cents_per_kwh) < 0.005 AS matches, f.file_name, s.fetch_id
+FROM file_prices f JOIN spot s USING (ts_local)
+"""
+
 _PRICED = _READINGS + ", " + _FILE_PRICES + """
 , priced AS (SELECT r.meter_id, r.ts_local, r.ts, r.consumption_kwh, p.price_cents_per_kwh
              FROM latest r JOIN file_prices p USING (ts_local) WHERE r.role = 'consumption')

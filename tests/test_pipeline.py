@@ -15,6 +15,7 @@ CASES = [
     ("spot_prices_with_vat", ["ts_local"]),
     ("price_file_values", ["ts_local"]),
     ("priced_readings", ["meter_id", "ts_local"]),
+    ("price_file_drift", ["ts_local"]),
     ("combine_extents", ["series", "meter_id"]),
     ("price_interval_rows", ["fetch_id", "pos"]),
     ("current_spot_price", ["doc_id"]),
