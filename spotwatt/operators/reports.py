@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.time import instant_to_local, utc_wall_time
 from spotwatt.operators.dedupe import chronological
-from spotwatt.settings import DEFAULT_FIXED_PRICE, ZONE
+from spotwatt.settings import DEFAULT_FIXED_PRICE, VAT_RATE, ZONE
 
 
 def costs_from_stored(stored: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -342,6 +342,29 @@ def spot_cheaper_share(costs: DataFrame, fixed_price: float = DEFAULT_FIXED_PRIC
     ).withColumn("share", F.col("spot_cheaper") / F.col("meters"))
 
 
+def cost_breakdown(costs: DataFrame, vat_rate: float = float(VAT_RATE)) -> DataFrame:
+    """Per meter and local month: what the spot bill consists of.
+
+    ``energy_cost_eur`` is ``Σ kWh x price / 100`` with the VAT-inclusive
+    price; ``spot_before_vat_eur`` is that amount without VAT, ``vat_eur`` the
+    VAT in it, and ``margin_eur`` what the stored cost adds on top (cost minus
+    energy cost), so no margin value has to be assumed.
+    """
+    energy = F.col("consumption_kwh") * F.col("price_cents_per_kwh") / 100
+    monthly = costs.groupBy("meter_id", F.date_format("ts_local", "yyyy-MM").alias("month")).agg(
+        F.sum("consumption_kwh").alias("total_kwh"),
+        F.sum("cost_eur").alias("total_cost_eur"),
+        F.sum(energy).alias("energy_cost_eur"),
+    )
+    before_vat = F.col("energy_cost_eur") / (1 + float(vat_rate))
+    return monthly.select(
+        "meter_id", "month", "total_kwh", "total_cost_eur", "energy_cost_eur",
+        before_vat.alias("spot_before_vat_eur"),
+        (F.col("energy_cost_eur") - before_vat).alias("vat_eur"),
+        (F.col("total_cost_eur") - F.col("energy_cost_eur")).alias("margin_eur"),
+    )
+
+
 def top_saving_meters(costs: DataFrame, fixed_price: float = DEFAULT_FIXED_PRICE, n: int = 10) -> DataFrame:
     """Per local year: the ``n`` meters with the largest savings on spot, ties by meter id."""
     yearly = costs.groupBy("meter_id", F.year("ts_local").alias("year")).agg(

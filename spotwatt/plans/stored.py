@@ -185,6 +185,11 @@ def spot_cheaper_share(spark: SparkSession, tables_dir: str,
     return reports.spot_cheaper_share(_costs(spark, tables_dir), fixed_price)
 
 
+def hourly_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and local month: the bill split into spot energy before VAT, VAT and margin."""
+    return reports.cost_breakdown(_costs(spark, tables_dir))
+
+
 def top_saving_meters(spark: SparkSession, tables_dir: str,
                       fixed_price: float = DEFAULT_FIXED_PRICE, n: int = 10) -> DataFrame:
     """Per local year: the ``n`` meters that saved most on spot."""

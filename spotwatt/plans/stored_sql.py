@@ -256,3 +256,12 @@ SELECT year, CAST(rn AS INTEGER) AS rank, meter_id, total_kwh, total_cost_eur, s
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY year ORDER BY savings_eur DESC, meter_id ASC) AS rn FROM y)
 WHERE rn <= 10
 """
+
+HOURLY_COST_BREAKDOWN_SQL = _COSTS + """
+, m AS (SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, SUM(kwh) AS total_kwh, SUM(cost) AS total_cost_eur,
+               SUM(kwh * price / 100) AS energy_cost_eur
+        FROM c GROUP BY 1, 2)
+SELECT meter_id, month, total_kwh, total_cost_eur, energy_cost_eur, energy_cost_eur / 1.255 AS spot_before_vat_eur,
+       energy_cost_eur - energy_cost_eur / 1.255 AS vat_eur, total_cost_eur - energy_cost_eur AS margin_eur
+FROM m
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("spot_vs_fixed_report", ["meter_id", "period"]),
     ("spot_cheaper_share", ["month"]),
     ("top_saving_meters", ["year", "rank"]),
+    ("hourly_cost_breakdown", ["meter_id", "month"]),
 ]
 
 
