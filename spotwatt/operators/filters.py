@@ -1,6 +1,6 @@
 """Time filters on stored hours.
 
-Cut-offs are computed once on the driver as UTC instants, so the filter is a
+Cut-offs are computed once on the Spark driver as UTC instants, so the filter is a
 plain comparison with a literal that Spark pushes into the Parquet scan.
 """
 
