@@ -153,3 +153,36 @@ def test_bad_file_is_quarantined_and_a_later_file_corrects(spark):
     again = uploads.merge_costs(merged, good)
     got = sorted((r["timestamp"], r["consumption_kwh"]) for r in again.collect())
     assert got == [(dt.datetime(2025, 1, 1), 9.0), (dt.datetime(2025, 6, 30, 21), 5.0)]
+
+
+def test_price_lookup_ties_go_to_the_greater_fetch_id(spark):
+    same = dt.datetime(2025, 3, 1, 12, 0, tzinfo=UTC)
+
+    def response(fetch_id, price):
+        return (fetch_id, same, [{"startDate": "2025-03-01T12:00:00.000Z", "endDate": "2025-03-01T13:00:00.000Z",
+                                  "price": price}])
+
+    responses = spark.createDataFrame([response(7, 1.0), response(9, 2.0), response(8, 3.0)],
+                                      SCHEMAS["price_intervals"])
+    probes = spark.createDataFrame([(1, dt.datetime(2025, 3, 1, 12, 30, tzinfo=UTC))], "probe_id long, at timestamp")
+    got = [(r["fetch_id"], r["price"]) for r in prices.price_in_force(probes, responses).collect()]
+    assert got == [(9, 2.0)]
+
+
+def test_refresh_takes_readings_by_wall_time_not_by_document_year(spark):
+    from spotwatt.plans.jobs import refresh_year
+    from spotwatt.session import shared_dir
+
+    fetched = dt.datetime(2025, 1, 5, tzinfo=UTC)
+    # A document filed under 2024 that extends into the first hour of 2025.
+    docs = _docs(spark, [_doc(1, fetched, [_month(12, raw=[{"t": "2024-12-31T23:00:00", "v": 1000.0},
+                                                            {"t": "2025-01-01T00:00:00", "v": 2000.0}])],
+                              year=2024)])
+    feed = spark.createDataFrame(
+        [(1, fetched, i, t, 10.0, None, None, None, None)
+         for i, t in enumerate(["2024-12-31T23:00:00", "2025-01-01T00:00:00"])], SCHEMAS["spot_feed"])
+    target = shared_dir(spark, "refresh-edge")
+    rows = refresh_year(spark, docs, feed, target, 2025, "0.6").collect()
+    assert [(r["ts_local"], r["consumption_kwh"], r["year"]) for r in rows] == [
+        (dt.datetime(2025, 1, 1, 0, 0), 2.0, 2025)]
+    assert rows[0]["cost_eur"] == pytest.approx(2.0 * (12.55 + 0.6) / 100)
