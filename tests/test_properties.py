@@ -86,3 +86,17 @@ def test_filters_reach_the_parquet_scan(spark):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
     scan = _plan(stored.monthly_summary(spark, tables))
     assert "price_cents_per_kWh" not in scan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_no_job_plans_python_evaluation_or_nested_loops(spark):
+    from spotwatt.cli import available_jobs
+
+    writing = {"build_hourly_costs", "refresh_year_costs", "analysis_run", "export_hourly_costs_csv",
+               "export_hourly_costs_csv_rounded", "export_price_csv", "append_costs_lake"}
+    tables = data_dir("sf0.001")
+    for name, job in available_jobs().items():
+        if name in writing:
+            continue
+        plan = _plan(job(spark, tables))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
