@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.time import instant_to_local, utc_wall_time
 from spotwatt.operators.dedupe import chronological
+from spotwatt.operators.joins import broadcast_if_small
 from spotwatt.settings import DEFAULT_FIXED_PRICE, VAT_RATE, ZONE
 
 
@@ -299,27 +300,35 @@ def compare_contracts(costs: DataFrame, fixed_price: float = DEFAULT_FIXED_PRICE
     ).withColumn("verdict", verdict(F.col("savings_eur")))
 
 
+def peaks(costs: DataFrame) -> DataFrame:
+    """Per meter: the largest hourly energy and the earliest instant that had it.
+
+    Two hash aggregations instead of one sort-based one: the per-meter maximum
+    (one row per meter, joined back after a size check), then the earliest
+    instant among the rows at that maximum.  Nothing is sorted, and the second
+    pass only aggregates the few rows that equal their meter's peak.
+    """
+    top = broadcast_if_small(costs.groupBy("meter_id").agg(F.max("consumption_kwh").alias("peak_kwh")))
+    at_top = costs.select("meter_id", "ts", "consumption_kwh").join(top, "meter_id").where(
+        F.col("consumption_kwh") == F.col("peak_kwh"))
+    return at_top.groupBy("meter_id", "peak_kwh").agg(F.min("ts").alias("peak_timestamp"))
+
+
 def overview(costs: DataFrame) -> DataFrame:
     """Dashboard overview per meter: totals, mean and effective price, and the peak hour."""
-    peak = F.min(F.struct((-F.col("consumption_kwh")).alias("neg_kwh"), F.col("ts").alias("ts")))
-    agg = costs.groupBy("meter_id").agg(*_sums(), peak.alias("peak"))
-    return agg.select(
+    totals = costs.groupBy("meter_id").agg(*_sums())
+    return totals.join(peaks(costs), "meter_id").select(
         "meter_id", "hours", "total_kwh", "total_cost_eur", _avg_price(),
         effective_price(F.col("total_cost_eur"), F.col("total_kwh")).alias("effective_price"),
-        (-F.col("peak.neg_kwh")).alias("peak_kwh"),
-        F.col("peak.ts").alias("peak_timestamp"),
+        "peak_kwh", "peak_timestamp",
     )
 
 
 def peak_usage(costs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Per meter: the highest hourly energy and its instant; the earliest instant wins a tie."""
-    peak = F.min(F.struct((-F.col("consumption_kwh")).alias("neg_kwh"), F.col("ts").alias("ts")))
-    agg = costs.groupBy("meter_id").agg(peak.alias("peak"))
-    return agg.select(
-        "meter_id",
-        (-F.col("peak.neg_kwh")).alias("peak_kwh"),
-        F.col("peak.ts").alias("peak_timestamp"),
-        instant_to_local(F.col("peak.ts"), zone).alias("peak_local"),
+    return peaks(costs).select(
+        "meter_id", "peak_kwh", "peak_timestamp",
+        instant_to_local(F.col("peak_timestamp"), zone).alias("peak_local"),
     )
 
 
