@@ -24,8 +24,13 @@ from spotwatt.settings import ZONE
 _DOC_COLUMNS = ["doc_id", "meter_id", "role", "year"]
 
 
+def _length(arr: Column) -> Column:
+    """Number of elements, 0 for a null array (whatever the session's ANSI setting)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def _non_empty(arr: Column) -> Column:
-    return F.coalesce(F.size(arr) > 0, F.lit(False))
+    return _length(arr) > 0
 
 
 def spread_documents(docs: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def chosen_series(docs: DataFrame) -> DataFrame:
         *_DOC_COLUMNS, F.col("month_pos").cast("int").alias("month_pos"),
         F.col("m.month").alias("month"),
         F.when(use_netted, "netted").when(use_raw, "raw").otherwise("none").alias("series"),
-        F.coalesce(F.size(chosen), F.lit(0)).cast("int").alias("readings"),
+        _length(chosen).cast("int").alias("readings"),
     )
     return out.distinct()
 
@@ -174,7 +179,7 @@ def fetch_coverage_log(docs: DataFrame) -> DataFrame:
     document-wide count is folded from the ``months`` array of the same row.
     """
     def raw_size(m: Column) -> Column:
-        return F.coalesce(F.size(m["hourly_values"]), F.lit(0))
+        return _length(m["hourly_values"])
 
     total = F.aggregate(
         F.col("months"), F.lit(0).cast("bigint"),
