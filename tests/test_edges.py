@@ -186,3 +186,22 @@ def test_refresh_takes_readings_by_wall_time_not_by_document_year(spark):
     assert [(r["ts_local"], r["consumption_kwh"], r["year"]) for r in rows] == [
         (dt.datetime(2025, 1, 1, 0, 0), 2.0, 2025)]
     assert rows[0]["cost_eur"] == pytest.approx(2.0 * (12.55 + 0.6) / 100)
+
+
+def test_description_rule_matches_the_sentence_exactly(spark):
+    import unicodedata
+
+    sentence = "Liittymällä tuotannon käyttöpaikka."
+
+    def point(gsrn, info):
+        return {"gsrn": gsrn, "type": "kulutus", "additional_information": info, "device": None}
+
+    meta = spark.createDataFrame([(1, dt.datetime(2025, 1, 1, tzinfo=UTC), {
+        "exact": {"meteringpoints": [point("a", sentence)]},
+        "padded": {"meteringpoints": [point("b", " " + sentence + " ")]},
+        "decomposed": {"meteringpoints": [point("c", unicodedata.normalize("NFD", sentence))]},
+        "no_period": {"meteringpoints": [point("d", sentence[:-1])]},
+    })], SCHEMAS["customer_metadata"])
+    got = {r["customer_id"]: r["consumption_meter_id"]
+           for r in customers.metering_points(meta, rule="description").collect()}
+    assert got == {"exact": "a", "padded": None, "decomposed": None, "no_period": None}
