@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from spotwatt.llm.encoding import read_text
 from spotwatt.llm.pretokens import split_pieces
-from spotwatt.llm.storage import ragged, staged, text_slices
+from spotwatt.llm.storage import ragged, staged_by_key, text_slices
 
 # The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text in a block of documents; a longer document makes a longer block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Ids put together at once when a block's documents are written.
-WRITTEN_PIECES = 1 << 20
+WRITTEN_PIECES = 1 << 18
 # Never part of UTF-8, so it separates pieces.
 _BETWEEN = b"\xff"
 
@@ -162,7 +162,8 @@ def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     """
     spark, rank_lines = documents.sparkSession, read_text(rank_file)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = staged(documents.select("doc_id", "text").mapInArrow(lambda b: _blocks(b, buckets), _BLOCKS), "pieces")
+    blocks = staged_by_key(
+        documents.select("doc_id", "text").mapInArrow(lambda b: _blocks(b, buckets), _BLOCKS), "pieces", "block")
     encoded = (
         blocks.where("bucket IS NOT NULL").select("block", "bucket", "pieces")
         .repartition("bucket").sortWithinPartitions("bucket")

@@ -27,6 +27,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_by_key(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``staged``, with the rows of each ``key`` kept together.
+
+    A later join on ``key`` reads them as they lie and shuffles only its other side.
+    The table that tells Spark so leaves the catalog at once; the files stay.
+    """
+    spark, path = df.sparkSession, shared_dir(df.sparkSession, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` in each (one row at least)."""
