@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotwatt.settings import VAT_RATE
 
 # Optionally signed decimal text with an optional exponent: 12, -0.5, .5, 3., 1e-05.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 

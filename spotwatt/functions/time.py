@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from spotwatt.settings import ZONE
 
 # Wall time as written in meter documents, feeds and price files.
-WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 # Instant with a 'T' or a space, and an offset (+HHMM, +HH:MM, -HHMM, -HH:MM) or Z.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})\z"
 
 # The same with optional fractional seconds, as in service responses (2025-03-01T22:00:00.000Z).
-INSTANT_WITH_FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+INSTANT_WITH_FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def parse_wall_time(text: Column) -> Column:
