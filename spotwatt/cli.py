@@ -12,6 +12,8 @@ import argparse
 import inspect
 from collections.abc import Callable
 
+from pyspark import SparkConf
+
 from spotwatt.plans import jobs, pipeline, stored, uploads
 
 _MODULES = (stored, pipeline, uploads, jobs)
@@ -29,6 +31,12 @@ def available_jobs() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
+def session_options(conf: SparkConf, master: str | None) -> dict:
+    """Where and how wide to run: what was asked for here, else what ``spark-submit`` was given, else local defaults."""
+    return {"master": master or conf.get("spark.master", "local[*]"),
+            "shuffle_partitions": int(conf.get("spark.sql.shuffle.partitions", "8"))}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="spotwatt", description="Hourly electricity costing jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from spotwatt.session import build_session
 
-    spark = SparkSession.getActiveSession() or build_session(args.master or "local[*]")
+    spark = SparkSession.getActiveSession() or build_session(**session_options(SparkConf(), args.master))
     result = catalogue[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
