@@ -17,10 +17,9 @@ def keep_last(df: DataFrame, keys: list[str], order: list[str], values: list[str
     per key inside each task before the shuffle, so a key repeated very often
     still sends one row per task.
     """
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(v).alias(f"_v{j}") for j, v in enumerate(values)])
-    last = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    return last.select(*keys, *[F.col(f"_last._v{j}").alias(v) for j, v in enumerate(values)])
+    packed = list(dict.fromkeys([*order, *values]))  # a column that serves as both travels once
+    last = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(packed)])).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last._{packed.index(v)}").alias(v) for v in values])
 
 
 def chronological(df: DataFrame, key: str, first: int | None = None, last: int | None = None,

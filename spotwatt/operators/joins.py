@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.settings import BROADCAST_MAX_ROWS
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
-    """Hint ``side`` for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``side`` for broadcast if it has at most ``max_rows`` rows now.
 
-    With ``cache`` the side is cached while it is counted, so the join reuses
-    the counted rows instead of computing them again; lookup sides here are
-    small by nature (price tables hold one row per wall-clock hour, headers and
-    quarantined names one row per file).  Code that runs once per micro-batch
-    passes ``cache=False`` so no cache entries pile up over a long stream.
-    Beyond the bound the side is returned unhinted (and uncached): Spark plans
-    a shuffle join, which adaptive execution can still turn into a broadcast
-    or split on skew at run time.
+    For hourly prices, one row per wall-clock hour: joined this way, readings are
+    not shuffled.  The size decides only how the join runs, never its rows, and
+    nothing is cached, so files that land later are seen by the next call.
     """
-    if not cache:
-        return F.broadcast(side) if side.count() <= max_rows else side
-    cached = side.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return side
+    return F.broadcast(side) if side.count() <= max_rows else side

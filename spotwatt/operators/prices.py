@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import parse_price_text, with_vat
 from spotwatt.functions.time import local_to_instant, parse_instant, parse_wall_time
 from spotwatt.operators.dedupe import keep_last
-from spotwatt.operators.joins import broadcast_if_small
 from spotwatt.settings import VAT_RATE, ZONE
 
 
@@ -43,7 +42,7 @@ def price_file_values(lines: DataFrame) -> DataFrame:
         *file_key, F.split("line", ";", -1).alias("header")).dropDuplicates(file_key)
     body = lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
         *file_key, "line_no", F.split("line", ";", -1).alias("fields"))
-    joined = body.join(broadcast_if_small(headers), file_key)
+    joined = body.join(headers, file_key)
     ts_at = F.array_position("header", "timeStamp")
     value_at = F.array_position("header", "value")
     parsed = joined.where(
@@ -65,8 +64,7 @@ def price_file_drift(file_prices: DataFrame, spot_prices: DataFrame) -> DataFram
     they agree to the cent.  Both sides hold one row per hour, so the join is
     bounded by the calendar.
     """
-    feed = broadcast_if_small(spot_prices.select(
-        "ts_local", F.col("price_cents_per_kwh").alias("feed_price"), "fetch_id"))
+    feed = spot_prices.select("ts_local", F.col("price_cents_per_kwh").alias("feed_price"), "fetch_id")
     joined = file_prices.select(
         "ts_local", F.col("price_cents_per_kwh").alias("file_price"), "file_name").join(feed, "ts_local")
     difference = F.col("file_price") - F.col("feed_price")
@@ -102,41 +100,24 @@ def price_in_force(probes: DataFrame, responses: DataFrame) -> DataFrame:
     fetched at or before ``at`` (ties to the greater ``fetch_id``); within it the
     first interval in array order with ``start <= at < end`` gives the price.
 
-    Both lookups are equi-joins on hour buckets plus a range check, never a
-    nested loop: each response is valid from its fetch until the next fetch,
-    and that validity range, like every interval, is expanded into the hours it
-    touches.  The ordering window runs per year over the small (fetch_id,
-    fetched_at) projection, with the next year's first fetch closing the last
-    range of a year.
+    A response is in force until the next fetch, the newest one until now.  That
+    range, like every price interval, is expanded into the hours it touches, so
+    both lookups are equi-joins with a range check.  Only the fetch times, a row
+    per fetch of the service, are put in order.
     """
-    fetches = responses.select("fetch_id", "fetched_at").withColumn("y", F.year("fetched_at"))
-    in_year = Window.partitionBy("y").orderBy("fetched_at", "fetch_id")
-    first_of_year = fetches.groupBy("y").agg(F.min("fetched_at").alias("first_at"))
-    next_year_start = first_of_year.select(
-        "y", F.lead("first_at").over(Window.partitionBy(F.lit(0)).orderBy("y")).alias("next_year_at"))
-    last_probe = probes.agg(F.max("at").alias("last_at")).first()["last_at"]
-    valid = fetches.join(next_year_start, "y").select(
-        "fetch_id", "fetched_at",
-        F.coalesce(F.lead("fetched_at").over(in_year), F.col("next_year_at")).alias("until"),
-    )
-    if last_probe is not None:
-        open_end = F.lit(last_probe) + F.expr("INTERVAL 1 HOUR")
-        valid = valid.withColumn("until", F.coalesce("until", open_end))
+    hour = F.floor(F.unix_micros("at") / 3_600_000_000)
+    until = F.lead("fetched_at").over(Window.orderBy("fetched_at", "fetch_id"))
+    valid = responses.select("fetch_id", "fetched_at").withColumn(
+        "until", F.coalesce(until, F.greatest(F.col("fetched_at"), F.current_timestamp()) + F.expr("INTERVAL 1 HOUR")))
     valid = valid.where(F.col("until") > F.col("fetched_at")).withColumn(
-        "bucket", F.explode(_hour_buckets(F.col("fetched_at"), F.col("until"))))
-
-    with_bucket = probes.withColumn("bucket", F.floor(F.unix_micros("at") / 3_600_000_000))
-    chosen = with_bucket.join(valid, "bucket").where(
-        (F.col("fetched_at") <= F.col("at")) & (F.col("at") < F.col("until"))
-    ).select("probe_id", "at", "fetch_id")
-
-    intervals = price_interval_rows(responses).where(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
-    ).withColumn("bucket", F.explode(_hour_buckets(F.col("start_ts"), F.col("end_ts"))))
-    hits = chosen.withColumn("bucket", F.floor(F.unix_micros("at") / 3_600_000_000)).join(
-        intervals.select("fetch_id", "bucket", "pos", "start_ts", "end_ts", "price"), ["fetch_id", "bucket"]
-    ).where((F.col("start_ts") <= F.col("at")) & (F.col("at") < F.col("end_ts")))
-    first_hit = hits.groupBy("probe_id").agg(F.min_by("price", "pos").alias("price"))
-    return (probes.join(chosen.select("probe_id", "fetch_id"), "probe_id", "left")
-            .join(first_hit, "probe_id", "left")
-            .select("probe_id", "at", "fetch_id", "price"))
+        "valid_hour", F.explode(_hour_buckets(F.col("fetched_at"), F.col("until"))))
+    intervals = price_interval_rows(responses).where(F.col("end_ts") > F.col("start_ts")).select(
+        F.col("fetch_id").alias("of_fetch"), "pos", "start_ts", "end_ts", "price",
+        F.explode(_hour_buckets(F.col("start_ts"), F.col("end_ts"))).alias("price_hour"))
+    return (
+        probes.join(valid, (hour == F.col("valid_hour")) & (F.col("fetched_at") <= F.col("at"))
+                    & (F.col("at") < F.col("until")), "left")
+        .join(intervals, (F.col("fetch_id") == F.col("of_fetch")) & (hour == F.col("price_hour"))
+              & (F.col("start_ts") <= F.col("at")) & (F.col("at") < F.col("end_ts")), "left")
+        .groupBy("probe_id", "at").agg(F.max("fetch_id").alias("fetch_id"), F.min_by("price", "pos").alias("price"))
+    )

@@ -33,21 +33,6 @@ def _non_empty(arr: Column) -> Column:
     return _length(arr) > 0
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Spread documents over every core before they are exploded.
-
-    A document is one row holding a year of readings, so a scan of a few large
-    row groups yields fewer tasks than cores and each task explodes millions of
-    readings.  When the scan has fewer partitions than the default parallelism
-    the documents are shuffled round-robin (a small shuffle of whole documents);
-    a large scan already has enough partitions and is left alone.
-    """
-    target = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < target:
-        return docs.repartition(target)
-    return docs
-
-
 def month_elements(docs: DataFrame) -> DataFrame:
     """One row per element of ``months``: document columns, ``month_pos`` (0-based) and ``m``."""
     return docs.select(*_DOC_COLUMNS, "fetched_at", F.posexplode("months").alias("month_pos", "m"))
@@ -73,14 +58,19 @@ def chosen_series(docs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def flatten_readings(docs: DataFrame) -> DataFrame:
+def flatten_readings(docs: DataFrame, spread: bool = True) -> DataFrame:
     """Every reading of every chosen series, with ``fetched_at`` kept for ordering.
 
+    A document is one row with a year of readings, so a scan of few large row
+    groups would leave millions of readings to each of a few tasks.  ``spread``
+    therefore deals the documents out first; turn it off for documents that were
+    shuffled already or come from many files.
+
     Document copies are *not* removed here: the last-wins step downstream keys
     on the landing order, in which copies tie and agree.
     """
     chosen, use_netted, _ = _series(F.col("m"))
-    exploded = month_elements(spread_documents(docs)).select(
+    exploded = month_elements(docs.repartition("doc_id") if spread else docs).select(
         *_DOC_COLUMNS, "fetched_at", F.col("month_pos").cast("int").alias("month_pos"),
         F.col("m.month").alias("month"), use_netted.alias("netted"),
         F.posexplode(chosen).alias("pos", "r"),
@@ -113,7 +103,7 @@ def meter_readings(docs: DataFrame) -> DataFrame:
     Copies are dropped on whole documents before flattening: one shuffle of
     documents is far cheaper than hashing every reading.
     """
-    return flatten_readings(dedupe_documents(docs)).drop("fetched_at")
+    return flatten_readings(dedupe_documents(docs), spread=False).drop("fetched_at")
 
 
 def latest_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.time import instant_to_local, utc_wall_time
 from spotwatt.operators.dedupe import chronological
-from spotwatt.operators.joins import broadcast_if_small
 from spotwatt.settings import DEFAULT_FIXED_PRICE, VAT_RATE, ZONE
 
 
@@ -300,33 +299,26 @@ def compare_contracts(costs: DataFrame, fixed_price: float = DEFAULT_FIXED_PRICE
     ).withColumn("verdict", verdict(F.col("savings_eur")))
 
 
-def peaks(costs: DataFrame) -> DataFrame:
-    """Per meter: the largest hourly energy and the earliest instant that had it.
+def _peak() -> Column:
+    """Aggregate of the largest hourly energy with the earliest instant that had it."""
+    return F.max(F.struct(F.col("consumption_kwh").alias("kwh"), (-F.unix_micros("ts")).alias("earliest"))).alias("peak")
 
-    Two hash aggregations instead of one sort-based one: the per-meter maximum
-    (one row per meter, joined back after a size check), then the earliest
-    instant among the rows at that maximum.  Nothing is sorted, and the second
-    pass only aggregates the few rows that equal their meter's peak.
-    """
-    top = broadcast_if_small(costs.groupBy("meter_id").agg(F.max("consumption_kwh").alias("peak_kwh")))
-    at_top = costs.select("meter_id", "ts", "consumption_kwh").join(top, "meter_id").where(
-        F.col("consumption_kwh") == F.col("peak_kwh"))
-    return at_top.groupBy("meter_id", "peak_kwh").agg(F.min("ts").alias("peak_timestamp"))
+
+def _peak_columns() -> list[Column]:
+    return [F.col("peak.kwh").alias("peak_kwh"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_timestamp")]
 
 
 def overview(costs: DataFrame) -> DataFrame:
     """Dashboard overview per meter: totals, mean and effective price, and the peak hour."""
-    totals = costs.groupBy("meter_id").agg(*_sums())
-    return totals.join(peaks(costs), "meter_id").select(
+    return costs.groupBy("meter_id").agg(*_sums(), _peak()).select(
         "meter_id", "hours", "total_kwh", "total_cost_eur", _avg_price(),
-        effective_price(F.col("total_cost_eur"), F.col("total_kwh")).alias("effective_price"),
-        "peak_kwh", "peak_timestamp",
+        effective_price(F.col("total_cost_eur"), F.col("total_kwh")).alias("effective_price"), *_peak_columns(),
     )
 
 
 def peak_usage(costs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Per meter: the highest hourly energy and its instant; the earliest instant wins a tie."""
-    return peaks(costs).select(
+    return costs.groupBy("meter_id").agg(_peak()).select("meter_id", *_peak_columns()).select(
         "meter_id", "peak_kwh", "peak_timestamp",
         instant_to_local(F.col("peak_timestamp"), zone).alias("peak_local"),
     )
@@ -351,6 +343,23 @@ def spot_cheaper_share(costs: DataFrame, fixed_price: float = DEFAULT_FIXED_PRIC
     ).withColumn("share", F.col("spot_cheaper") / F.col("meters"))
 
 
+def cheap_hour_usage(costs: DataFrame) -> DataFrame:
+    """Per meter and local month: the share of energy used in each day's cheapest quarter of hours.
+
+    A day's hours are ranked by price, equal prices by time; an hour is cheap if
+    its rank is at most a quarter of the day's number of hours.  The share is null
+    for a month without energy.
+    """
+    day = Window.partitionBy("meter_id", F.to_date("ts_local"))
+    ranked = costs.select(
+        "meter_id", F.date_format("ts_local", "yyyy-MM").alias("month"), "consumption_kwh",
+        (4 * F.row_number().over(day.orderBy("price_cents_per_kwh", "ts")) <= F.count(F.lit(1)).over(day)).alias("cheap"))
+    return ranked.groupBy("meter_id", "month").agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if("cheap").alias("cheap_hours"), F.sum("consumption_kwh").alias("total_kwh"),
+        F.sum(F.when(F.col("cheap"), F.col("consumption_kwh")).otherwise(0.0)).alias("cheap_kwh"),
+    ).withColumn("cheap_share", F.col("cheap_kwh") / F.nullif("total_kwh", F.lit(0.0)))
+
+
 def cost_breakdown(costs: DataFrame, vat_rate: float = float(VAT_RATE)) -> DataFrame:
     """Per meter and local month: what the spot bill consists of.
 

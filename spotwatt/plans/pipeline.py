@@ -109,6 +109,6 @@ def current_spot_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spot price in force at each document's fetch instant."""
     use_utc(spark)
     probes = read_meter_documents(spark, tables_dir).select(
-        F.col("doc_id").alias("probe_id"), F.col("fetched_at").alias("at")).distinct()
+        F.col("doc_id").alias("probe_id"), F.col("fetched_at").alias("at"))
     found = prices.price_in_force(probes, read_price_intervals(spark, tables_dir))
     return found.select(F.col("probe_id").alias("doc_id"), F.col("at").alias("fetched_at"), "fetch_id", "price")

@@ -185,6 +185,11 @@ def spot_cheaper_share(spark: SparkSession, tables_dir: str,
     return reports.spot_cheaper_share(_costs(spark, tables_dir), fixed_price)
 
 
+def cheap_hour_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and local month: how much of the energy was used in each day's cheapest hours."""
+    return reports.cheap_hour_usage(_costs(spark, tables_dir))
+
+
 def hourly_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter and local month: the bill split into spot energy before VAT, VAT and margin."""
     return reports.cost_breakdown(_costs(spark, tables_dir))

@@ -265,3 +265,13 @@ SELECT meter_id, month, total_kwh, total_cost_eur, energy_cost_eur, energy_cost_
        energy_cost_eur - energy_cost_eur / 1.255 AS vat_eur, total_cost_eur - energy_cost_eur AS margin_eur
 FROM m
 """
+
+CHEAP_HOUR_USAGE_SQL = _COSTS + """
+, d AS (SELECT meter_id, ts_local, kwh,
+               4 * row_number() OVER (PARTITION BY meter_id, CAST(ts_local AS DATE) ORDER BY price, ts)
+                 <= COUNT(*) OVER (PARTITION BY meter_id, CAST(ts_local AS DATE)) AS cheap FROM c)
+SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, COUNT(*) AS hours, COUNT(*) FILTER (WHERE cheap) AS cheap_hours,
+       SUM(kwh) AS total_kwh, COALESCE(SUM(kwh) FILTER (WHERE cheap), 0) AS cheap_kwh,
+       COALESCE(SUM(kwh) FILTER (WHERE cheap), 0) / NULLIF(SUM(kwh), 0) AS cheap_share
+FROM d GROUP BY 1, 2
+"""

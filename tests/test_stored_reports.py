@@ -38,6 +38,7 @@ CASES = [
     ("spot_cheaper_share", ["month"]),
     ("top_saving_meters", ["year", "rank"]),
     ("hourly_cost_breakdown", ["meter_id", "month"]),
+    ("cheap_hour_usage", ["meter_id", "month"]),
 ]
 
 
