@@ -22,8 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents without text in a known language, and set ``lang`` to what the text says."""
     found = language_id.identify(docs.select(F.col("doc_id").alias("key"), "text"), learn_languages(docs))
     known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    known = known.select(F.col("key").alias("doc_id"), "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    known = known.select(F.col("key").alias("doc_id"), F.col("lang_pred").alias("_predicted")).dropDuplicates(["doc_id"])
+    return docs.join(known, "doc_id").withColumn("lang", F.col("_predicted")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
