@@ -14,9 +14,9 @@ from collections.abc import Callable
 
 from pyspark import SparkConf
 
-from spotwatt.plans import jobs, pipeline, stored, uploads
+from spotwatt.plans import jobs, pipeline, publish, stored, uploads
 
-_MODULES = (stored, pipeline, uploads, jobs)
+_MODULES = (stored, pipeline, uploads, jobs, publish)
 
 
 def available_jobs() -> dict[str, Callable]:

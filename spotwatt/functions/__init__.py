@@ -3,6 +3,7 @@
 from spotwatt.functions.numbers import parse_number, parse_price_text, round_half_up, with_vat
 from spotwatt.functions.time import (
     calendar_columns,
+    existing_wall_time,
     format_local_with_offset,
     instant_to_local,
     local_to_instant,
@@ -13,6 +14,7 @@ from spotwatt.functions.time import (
 
 __all__ = [
     "calendar_columns",
+    "existing_wall_time",
     "format_local_with_offset",
     "instant_to_local",
     "local_to_instant",

@@ -54,6 +54,11 @@ def instant_to_local(ts: Column, zone: str = ZONE) -> Column:
     return F.convert_timezone(None, F.lit(zone), ts)
 
 
+def existing_wall_time(wall: Column, zone: str = ZONE) -> Column:
+    """The wall time itself, or in the hour that a clock change leaves out, the time the clock then shows."""
+    return instant_to_local(local_to_instant(wall, zone), zone)
+
+
 def utc_wall_time(ts: Column) -> Column:
     """The UTC wall time (TIMESTAMP_NTZ) of an instant."""
     return F.convert_timezone(None, F.lit("UTC"), ts)

@@ -58,9 +58,11 @@ def chosen_series(docs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def flatten_readings(docs: DataFrame, spread: bool = True) -> DataFrame:
+def flatten_readings(docs: DataFrame, spread: bool = True, gross: bool = False) -> DataFrame:
     """Every reading of every chosen series, with ``fetched_at`` kept for ordering.
 
+    ``gross`` takes the raw series only, never the one net of own production.
+
     A document is one row with a year of readings, so a scan of few large row
     groups would leave millions of readings to each of a few tasks.  ``spread``
     therefore deals the documents out first; turn it off for documents that were
@@ -70,6 +72,8 @@ def flatten_readings(docs: DataFrame, spread: bool = True) -> DataFrame:
     on the landing order, in which copies tie and agree.
     """
     chosen, use_netted, _ = _series(F.col("m"))
+    if gross:
+        chosen, use_netted = F.col("m.hourly_values"), F.lit(False)
     exploded = month_elements(docs.repartition("doc_id") if spread else docs).select(
         *_DOC_COLUMNS, "fetched_at", F.col("month_pos").cast("int").alias("month_pos"),
         F.col("m.month").alias("month"), use_netted.alias("netted"),
@@ -121,9 +125,9 @@ def latest_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def consumption_readings(docs: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Deduplicated readings of consumption meters only."""
-    flat = flatten_readings(docs.where(F.col("role") == "consumption"))
+def consumption_readings(docs: DataFrame, zone: str = ZONE, gross: bool = False) -> DataFrame:
+    """Deduplicated readings of consumption meters only; ``gross`` ignores what own production took off."""
+    flat = flatten_readings(docs.where(F.col("role") == "consumption"), gross=gross)
     return latest_readings(flat, zone).where(F.col("role") == "consumption")
 
 

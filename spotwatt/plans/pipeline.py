@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.operators import costs, prices, readings
+from spotwatt.operators import costs, gaps, prices, readings
 from spotwatt.session import use_utc
 from spotwatt.sources import (
     read_meter_documents,
@@ -83,6 +83,13 @@ def priced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.priced_readings(consumption, file_prices)
 
 
+def missing_cost_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter: the stretches of hours without hourly costs, and whether the reading or the price is missing."""
+    use_utc(spark)
+    consumption = readings.consumption_readings(read_meter_documents(spark, tables_dir))
+    return gaps.missing_hours(consumption, prices.price_file_values(read_price_csv_lines(spark, tables_dir)))
+
+
 def combine_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts and first and last hours of deduplicated readings per meter and of prices."""
     use_utc(spark)

@@ -36,9 +36,12 @@ s AS (SELECT *, m.month AS month,
       FROM m)
 """
 
-_READINGS = _ELEMENTS + f"""
-, r AS (SELECT doc_id, meter_id, role, year, fetched_at, month_pos, month, netted, chosen,
-               UNNEST(range(COALESCE(len(chosen), 0))) AS pos FROM s),
+
+def _readings(series: str) -> str:
+    """Readings of one series of the month elements, and the last landed for each hour."""
+    return _ELEMENTS + f"""
+, r AS (SELECT doc_id, meter_id, role, year, fetched_at, month_pos, month, netted, {series} AS chosen,
+               UNNEST(range(COALESCE(len({series}), 0))) AS pos FROM s),
 x AS (SELECT doc_id, meter_id, role, year, fetched_at, month_pos, month, CAST(pos AS INTEGER) AS pos,
              chosen[pos + 1] AS rd, netted FROM r),
 y AS (SELECT *, CASE WHEN rd.t IS NULL THEN
@@ -54,6 +57,9 @@ latest AS (SELECT meter_id, role, ts_local, {_instant('ts_local')} AS ts, consum
            WHERE rn = 1)
 """
 
+
+_READINGS = _readings("chosen")
+
 METER_READINGS_SQL = _READINGS + """
 SELECT doc_id, meter_id, role, year, month_pos, month, pos, ts_local, consumption_kwh, netted FROM readings
 """
@@ -158,6 +164,24 @@ UNION ALL
 SELECT 'prices', NULL, COUNT(*), MIN(ts_local), MAX(ts_local) FROM file_prices
 """
 
+# The hour that the clock skips on the last Sunday of March.
+_SKIPPED = "(month(ts_local) = 3 AND day(ts_local) >= 25 AND isodow(ts_local) = 7 AND hour(ts_local) = 3)"
+
+MISSING_COST_HOURS_SQL = _READINGS + ", " + _FILE_PRICES + f"""
+, read AS (SELECT meter_id, ts_local FROM latest
+           WHERE role = 'consumption' AND date_trunc('hour', ts_local) = ts_local AND NOT {_SKIPPED}),
+every AS (SELECT meter_id, UNNEST(generate_series(MIN(ts_local), MAX(ts_local), INTERVAL 1 HOUR)) AS ts_local
+          FROM read GROUP BY meter_id),
+expected AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY meter_id ORDER BY ts_local) AS n FROM every WHERE NOT {_SKIPPED}),
+judged AS (SELECT e.meter_id, e.ts_local, e.n,
+                  CASE WHEN r.ts_local IS NULL THEN 'reading' WHEN p.ts_local IS NULL THEN 'price' END AS cause
+           FROM expected e LEFT JOIN read r ON r.meter_id = e.meter_id AND r.ts_local = e.ts_local
+                           LEFT JOIN file_prices p ON p.ts_local = e.ts_local),
+runs AS (SELECT *, n - ROW_NUMBER() OVER (PARTITION BY meter_id, cause ORDER BY n) AS run FROM judged WHERE cause IS NOT NULL)
+SELECT meter_id, MIN(ts_local) AS first_ts_local, MAX(ts_local) AS last_ts_local, COUNT(*) AS hours, cause
+FROM runs GROUP BY meter_id, cause, run
+"""
+
 _INTERVAL_REGEX = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})"
 
 _INTERVALS = f"""

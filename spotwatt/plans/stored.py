@@ -7,13 +7,14 @@ returns a lazy DataFrame; only the columns a report uses are scanned.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.operators import filters, profiles, reports
+from spotwatt.operators import filters, forecast, profiles, reports
 from spotwatt.session import use_utc
-from spotwatt.settings import DEFAULT_FIXED_PRICE, DEFAULT_LOOKBACK_DAYS
-from spotwatt.sources import read_stored_costs
+from spotwatt.settings import DEFAULT_FIXED_PRICE, DEFAULT_LOOKBACK_DAYS, DEFAULT_MARGIN
+from spotwatt.sources import read_price_intervals, read_stored_costs
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +191,11 @@ def cheap_hour_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cheap_hour_usage(_costs(spark, tables_dir))
 
 
+def upcoming_cost_forecast(spark: SparkSession, tables_dir: str, margin: Decimal | str | float = DEFAULT_MARGIN) -> DataFrame:
+    """Per meter and priced interval still to come: expected energy and what it will cost."""
+    return forecast.upcoming_costs(_costs(spark, tables_dir), read_price_intervals(spark, tables_dir), margin)
+
+
 def hourly_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter and local month: the bill split into spot energy before VAT, VAT and margin."""
     return reports.cost_breakdown(_costs(spark, tables_dir))

@@ -5,6 +5,8 @@ the job of the same name in :mod:`spotwatt.plans.stored` returns.  The tests run
 both and compare them row by row.
 """
 
+from spotwatt.plans.pipeline_sql import _INTERVALS
+
 _COSTS = """
 WITH c AS (
   SELECT meter_id, "timestamp" AS ts, timezone('Europe/Helsinki', "timestamp") AS ts_local,
@@ -275,3 +277,19 @@ SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, COUNT(*) AS hours, COUNT(
        COALESCE(SUM(kwh) FILTER (WHERE cheap), 0) / NULLIF(SUM(kwh), 0) AS cheap_share
 FROM d GROUP BY 1, 2
 """
+
+UPCOMING_COST_FORECAST_SQL = _COSTS + f"""
+, {_INTERVALS}
+, ahead AS (SELECT * FROM iv
+            WHERE fetch_id = (SELECT fetch_id FROM price_intervals ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1)
+              AND end_ts > start_ts AND start_ts >= fetched_at
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY start_ts ORDER BY pos) = 1),
+expected AS (SELECT m.meter_id, a.start_ts, a.end_ts, a.price,
+                    AVG(c.kwh) * (epoch(a.end_ts) - epoch(a.start_ts)) / 3600 AS expected_kwh
+             FROM (SELECT DISTINCT meter_id FROM c) m CROSS JOIN ahead a
+                  LEFT JOIN c ON c.meter_id = m.meter_id
+                       AND isodow(c.ts_local) = isodow(timezone('Europe/Helsinki', a.start_ts))
+                       AND hour(c.ts_local) = hour(timezone('Europe/Helsinki', a.start_ts))
+             GROUP BY 1, 2, 3, 4)
+SELECT *, expected_kwh * (price + 0.6) / 100 AS expected_cost_eur FROM expected
+"""

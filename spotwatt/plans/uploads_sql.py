@@ -1,5 +1,7 @@
 """Reference SQL for the cost-upload and customer jobs, in DuckDB's dialect."""
 
+from spotwatt.plans.pipeline_sql import _READINGS, _SPOT, _readings
+
 INSTANT_REGEX = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})"
 NUMBER_REGEX = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
@@ -51,6 +53,24 @@ SELECT * FROM w
 """
 
 
+UPLOAD_CHANGE_LOG_SQL = _PARSED + """
+, v AS (SELECT * FROM good QUALIFY ROW_NUMBER() OVER (PARTITION BY file_name, "timestamp" ORDER BY line_no DESC) = 1),
+held AS (SELECT v.*, s.meter_id IS NOT NULL AS stored, ROW_NUMBER() OVER w > 1 AS again,
+                CASE WHEN ROW_NUMBER() OVER w > 1 THEN LAG(v.consumption_kwh) OVER w ELSE s.consumption_kWh END AS held_kwh,
+                CASE WHEN ROW_NUMBER() OVER w > 1 THEN LAG(v.price_cents_per_kwh) OVER w ELSE s.price_cents_per_kWh END AS held_price,
+                CASE WHEN ROW_NUMBER() OVER w > 1 THEN LAG(v.cost_eur) OVER w ELSE s.cost_euros END AS held_cost
+         FROM v LEFT JOIN stored_costs s ON s.meter_id = v.meter_id AND s."timestamp" = v."timestamp"
+         WINDOW w AS (PARTITION BY v.meter_id, v."timestamp" ORDER BY v.landed_at, v.file_name)),
+j AS (SELECT *, NOT stored AND NOT again AS is_new,
+             consumption_kwh = held_kwh AND price_cents_per_kwh = held_price AND cost_eur = held_cost AS same FROM held)
+SELECT file_name, ANY_VALUE(meter_id) AS meter_id, ANY_VALUE(landed_at) AS landed_at, COUNT(*) AS hours,
+       COUNT(*) FILTER (WHERE is_new) AS new_hours, COUNT(*) FILTER (WHERE NOT is_new AND NOT same) AS changed_hours,
+       COUNT(*) FILTER (WHERE NOT is_new AND same) AS unchanged_hours,
+       SUM(cost_eur - COALESCE(held_cost, 0)) AS cost_change_eur
+FROM j GROUP BY file_name
+"""
+
+
 def _points(consumption_match: str) -> str:
     return f"""
 WITH e AS (SELECT response_id, fetched_at, UNNEST(map_keys(customer_datas)) AS customer_id,
@@ -81,3 +101,24 @@ SELECT p.customer_id, t.meter_id, t.total_kwh, t.total_cost_eur, t.total_kwh * 8
        CASE WHEN t.total_kwh * 8.5 / 100 - t.total_cost_eur > 0 THEN 'spot' ELSE 'fixed' END AS verdict
 FROM points p JOIN t ON t.meter_id = p.consumption_meter_id
 """
+
+HOUSEHOLD_SOLAR_REPORT_SQL = f"""
+WITH points AS ({METERING_POINTS_SQL}),
+net AS ({_READINGS} SELECT * FROM latest),
+gross AS ({_readings("m.hourly_values")} SELECT * FROM latest WHERE role = 'consumption'),
+{_SPOT},
+hours AS (SELECT n.meter_id, strftime(n.ts_local, '%Y-%m') AS month, n.consumption_kwh AS net_kwh,
+                 g.consumption_kwh AS gross_kwh, (s.price_cents_per_kwh + 0.6) / 100 AS eur_per_kwh
+          FROM net n JOIN gross g ON g.meter_id = n.meter_id AND g.ts_local = n.ts_local
+                     JOIN spot s ON s.ts_local = n.ts_local
+          WHERE n.role = 'consumption'),
+produced AS (SELECT meter_id, strftime(ts_local, '%Y-%m') AS month, SUM(consumption_kwh) AS kwh
+             FROM net WHERE role = 'production' GROUP BY 1, 2)
+SELECT p.customer_id, h.month, COUNT(*) AS hours, SUM(gross_kwh) AS gross_kwh, SUM(net_kwh) AS net_kwh,
+       SUM(net_kwh * eur_per_kwh) AS net_cost_eur, SUM((gross_kwh - net_kwh) * eur_per_kwh) AS saved_eur,
+       ANY_VALUE(x.kwh) AS produced_kwh
+FROM points p JOIN hours h ON h.meter_id = p.consumption_meter_id
+     LEFT JOIN produced x ON x.meter_id = p.production_meter_id AND x.month = h.month
+WHERE p.production_meter_id IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("combine_extents", ["series", "meter_id"]),
     ("price_interval_rows", ["fetch_id", "pos"]),
     ("current_spot_price", ["doc_id"]),
+    ("missing_cost_hours", ["meter_id", "first_ts_local"]),
 ]
 
 

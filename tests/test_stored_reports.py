@@ -39,6 +39,7 @@ CASES = [
     ("top_saving_meters", ["year", "rank"]),
     ("hourly_cost_breakdown", ["meter_id", "month"]),
     ("cheap_hour_usage", ["meter_id", "month"]),
+    ("upcoming_cost_forecast", ["meter_id", "start_ts"]),
 ]
 
 
