@@ -1,7 +1,9 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units.
 
 Texts are brought to a template: numbers, units after a number, and names (words
-with a capital inside a sentence) become placeholders of their type.  Windows of
+with a capital inside a sentence) become placeholders of their type.  Capitals tell
+no names where a text is all in capitals or in lower case, so items are looked for with
+their names spelt out, too.  Windows of
 template words that documents and benchmark share are joined by hash.  Where a
 document fills the slots of an item consistently, each value of the item standing
 for one value of the document, the windows show how much of the item it repeats.
@@ -34,13 +36,25 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l kl s ms min h hr hrs hours
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
-_WINDOWS = "id BIGINT, at BIGINT, window BIGINT, values ARRAY<BIGINT>"
+_WINDOWS = "id BIGINT, at BIGINT, window BIGINT, values ARRAY<BIGINT>, spelt_out BOOLEAN"
 
 
 def _unit_hashes() -> np.ndarray:
     return Words(pa.array([UNITS])).hashes
 
 
+def _in_capitals(words: Words, starts_text: np.ndarray) -> np.ndarray:
+    """Words without a small letter that stand next to another such word of their text."""
+    data = words.data
+    small = (data >= 0x61) & (data <= 0x7A)
+    small[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x9F)
+    count = np.append(0, np.cumsum(small))
+    large = count[words.ends] == count[words.starts]
+    large &= (data[words.starts] < 0x30) | (data[words.starts] > 0x39)  # a number is in no case
+    both = large[:-1] & large[1:] & ~starts_text[1:]
+    return np.append(both, False) | np.append(False, both)
+
+
 def templates(words: Words) -> np.ndarray:
     """The words' hashes with placeholders for numbers, units after a number, and names."""
     n = len(words.starts)
@@ -54,38 +68,45 @@ def templates(words: Words) -> np.ndarray:
     stops = np.append(0, np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8))))
     opens = np.ones(n, bool)
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
-    opens[words.first[:-1][words.first[:-1] < n]] = True
+    starts_text = np.zeros(n, bool)
+    starts_text[words.first[:-1][words.first[:-1] < n]] = True
+    opens |= starts_text
     unit = np.zeros(n, bool)
     unit[1:] = number[:-1] & np.isin(words.hashes[1:], _unit_hashes())
-    unit[words.first[:-1][words.first[:-1] < n]] = False
-    out = np.where(capital & ~opens, NAME, words.hashes)
+    unit &= ~starts_text
+    out = np.where(capital & ~opens & ~_in_capitals(words, starts_text), NAME, words.hashes)
     return np.where(unit, UNIT, np.where(number, NUMBER, out))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, lengths: list[int]) -> Iterator[pa.RecordBatch]:
     """Template windows with the original words of their slots (null elsewhere), those in the filter ``wanted`` only.
 
-    Without a filter, texts shorter than a window make one window of all their words.
+    Without a filter, texts shorter than a window make one window of all their words, and
+    windows with names come a second time with these ``spelt_out``.
     """
     for batch in text_slices(batches, max_bytes=1 << 20):
         words = Words(batch.column("text"))
-        template = templates(words)
-        slot = template <= UNIT
-        sizes = np.diff(words.first)
-        for length in lengths:
-            hashes, at, text = words.windows(template, length)
-            slots = np.append(0, np.cumsum(slot))
-            keep = slots[at + length] - slots[at] <= length - LITERAL_WORDS
-            if wanted is None:
-                keep &= (sizes[text] == length) | (length == WINDOW_WORDS)
-            else:
-                keep &= _contains(wanted, hashes)
-            hashes, at, text = hashes[keep], at[keep], text[keep]
-            values = np.where(slot, words.hashes, np.uint64(0)).view(np.int64)[at[:, None] + np.arange(length)]
-            yield pa.record_batch(
-                [batch.column("id").take(pa.array(text)), pa.array(at - words.first[text]), pa.array(hashes.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.reshape(-1)))],
-                ["id", "at", "window", "values"])
+        template, sizes = templates(words), np.diff(words.first)
+        forms = [template] if wanted is not None else [template, np.where(template == NAME, words.hashes, template)]
+        for spelt_out, form in enumerate(forms):
+            slot = form <= UNIT
+            slots, names = np.append(0, np.cumsum(slot)), np.append(0, np.cumsum(template == NAME))
+            for length in lengths:
+                hashes, at, text = words.windows(form, length)
+                keep = slots[at + length] - slots[at] <= length - LITERAL_WORDS
+                if wanted is None:
+                    keep &= (sizes[text] == length) | (length == WINDOW_WORDS)
+                else:
+                    keep &= _contains(wanted, hashes)
+                if spelt_out:
+                    keep &= names[at + length] > names[at]
+                hashes, at, text = hashes[keep], at[keep], text[keep]
+                values = np.where(slot, words.hashes, np.uint64(0)).view(np.int64)[at[:, None] + np.arange(length)]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.reshape(-1)))
+                yield pa.record_batch(
+                    [batch.column("id").take(pa.array(text)), pa.array(at - words.first[text]), pa.array(hashes.view(np.int64)),
+                     lists, pa.array(np.full(len(at), bool(spelt_out)))],
+                    ["id", "at", "window", "values", "spelt_out"])
 
 
 def _contains(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -126,7 +147,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits = spark.sparkContext.broadcast(window_filter(items))
     found = documents.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL").mapInArrow(
         lambda b: _windows(b, bits.value, used), _WINDOWS)
-    item_words = items.groupBy("id").agg(F.max(F.col("at") + F.col("length")).alias("item_words"))
+    end = F.col("at") + F.col("length")
+    item_words = items.groupBy("id").agg(F.coalesce(F.max(F.when(~F.col("spelt_out"), end)), F.max(end)).alias("item_words"))
     shared = (
         items.select("window", "length", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("values").alias("item_values"))
         .join(found.select("window", F.col("id").alias("doc_id"), "at", "values"), "window")

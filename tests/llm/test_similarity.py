@@ -72,6 +72,14 @@ def test_items_are_found_with_other_values_if_these_are_consistent(spark):
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_in_any_case(spark):
+    item = "Yesterday morning Maria Lopez drove 40 km from Lyon to a small farm where Jean sells fresh apples"
+    texts = [item.upper(), item.lower(), item.replace("Maria Lopez", "Anna Berg"), "SOMETHING ELSE IN CAPITALS, WITH NO ITEM AT ALL"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = decontamination.find_items(docs, spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING"))
+    assert {r["doc_id"]: r["exact"] for r in found.collect()} == {0: True, 1: True, 2: False}
+
+
 def test_notices_equal_brute_force(spark):
     draw = random.Random(4)
     filler = ["plain", "words", "version", "license", "the", "2", "under"]
