@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.llm.storage import text_slices
+from spotwatt.llm.storage import staged, text_slices
 from spotwatt.llm.words import Words
 
 WINDOW_WORDS = 8
@@ -145,8 +145,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = texts.mapInArrow(lambda b: _windows(b, None, lengths), _WINDOWS).withColumn("length", F.size("values"))
     used = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most WINDOW_WORDS values
     bits = spark.sparkContext.broadcast(window_filter(items))
-    found = documents.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL").mapInArrow(
-        lambda b: _windows(b, bits.value, used), _WINDOWS)
+    # Stored, as two steps need them and the texts are much larger.
+    found = staged(documents.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL").mapInArrow(
+        lambda b: _windows(b, bits.value, used), _WINDOWS), "item-windows")
     end = F.col("at") + F.col("length")
     item_words = items.groupBy("id").agg(F.coalesce(F.max(F.when(~F.col("spelt_out"), end)), F.max(end)).alias("item_words"))
     shared = (
