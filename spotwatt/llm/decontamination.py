@@ -4,9 +4,9 @@ Texts are brought to a template: numbers, units after a number, and names (words
 with a capital inside a sentence) become placeholders of their type.  Capitals tell
 no names where a text is all in capitals or in lower case, so items are looked for with
 their names spelt out, too.  Windows of
-template words that documents and benchmark share are joined by hash.  Where a
-document fills the slots of an item consistently, each value of the item standing
-for one value of the document, the windows show how much of the item it repeats.
+template words that documents and benchmark share are joined by hash.  Windows that hold the item's own values
+show how much of the item a document repeats; so do those with other values where the
+document fills the slots consistently, each value of the item standing for one of its own.
 """
 
 from __future__ import annotations
@@ -154,18 +154,18 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         items.select("window", "length", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("values").alias("item_values"))
         .join(found.select("window", F.col("id").alias("doc_id"), "at", "values"), "window")
         .where(F.size("values") == F.col("length"))
-        .withColumn("shift", F.col("at") - F.col("item_at"))
+        .select("*", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("values") == F.col("item_values")).alias("own"))
     )
     place = ["doc_id", "item_id", "shift"]
-    # At one shift, each item value must stand for one value of the document.
+    # At one shift, each item value must stand for one value of the document, or only windows with the item's own values count.
     slots = shared.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("slot")).where("slot.item_values != 0")
     slots = slots.groupBy(*place, "slot.item_values").agg(F.min("slot.values").alias("low"), F.max("slot.values").alias("high"))
     slots = slots.groupBy(*place).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
                                       F.bool_and((F.col("low") == F.col("item_values")) & (F.col("high") == F.col("item_values"))).alias("exact"))
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("item_at", F.col("item_at") + F.col("length") - 1))))
     return (
-        shared.select(*place, "item_at", "length").distinct().join(slots, place, "left")
-        .where(F.coalesce("consistent", F.lit(True)))
+        shared.select(*place, "item_at", "length", "own").distinct().join(slots, place, "left")
+        .where(F.col("own") | F.col("consistent"))
         .groupBy("doc_id", "item_id")
         .agg(F.size(covered).alias("shared_words"), F.bool_and(F.coalesce("exact", F.lit(True))).alias("exact"))
         .join(item_words.withColumnRenamed("id", "item_id"), "item_id")

@@ -63,12 +63,13 @@ def test_components_of_paths_stars_and_repeated_edges(spark):
 def test_items_are_found_with_other_values_if_these_are_consistent(spark):
     item = "so If Anna pays 12 dollars for 3 apples then how much does Anna pay for 9 apples today"
     texts = [item, item.replace("Anna", "Bob").replace("12", "15"), item.replace("Anna", "Bob", 1), "", None,
-             "padding before it. " + item + " and after", "how much does it cost to pay for apples", item]
+             "padding before it. " + item + " and after", "how much does it cost to pay for apples", item,
+             item.replace("Anna", "Bob", 1).replace("12", "15").replace("9", "8")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, item_id INT")
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id BIGINT, text STRING")
     found = {r["doc_id"]: r["exact"] for r in decontamination.find_items(docs, benchmark).collect()}
-    assert found == {0: True, 1: False, 5: True, 7: True}
-    assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == {2, 3, 4, 6}
+    assert found == {0: True, 1: False, 2: False, 5: True, 7: True}  # 2 still holds 16 words in a row
+    assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == {3, 4, 6, 8}
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
 
 
