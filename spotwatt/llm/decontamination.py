@@ -3,7 +3,7 @@
 Texts are brought to a template: numbers, units after a number, and names (words
 with a capital inside a sentence) become placeholders of their type.  Capitals tell
 no names where a text is all in capitals or in lower case, so items are looked for with
-their names spelt out, too.  Windows of
+their names spelt out, too.  Windows of plain words and of
 template words that documents and benchmark share are joined by hash.  Windows that hold the item's own values
 show how much of the item a document repeats; so do those with other values where the
 document fills the slots consistently, each value of the item standing for one of its own.
@@ -24,7 +24,7 @@ from spotwatt.llm.words import Words
 WINDOW_WORDS = 8
 # Items of fewer words are too common to tell a leak.
 LEAST_WORDS = 5
-# Words of a window that are not placeholders, at least.
+# Words of a template window that are not placeholders, at least.
 LITERAL_WORDS = 4
 # A document repeats an item if it shares this many words in a row or in parts, or all of a shorter item.
 SHARED_WORDS = 13
@@ -36,7 +36,10 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l kl s ms min h hr hrs hours
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
-_WINDOWS = "id BIGINT, at BIGINT, window BIGINT, values ARRAY<BIGINT>, spelt_out BOOLEAN"
+# Forms of windows: plain words, and templates of texts as they stand, as if inside a sentence, and with names spelt out.
+PLAIN, TEMPLATE, INSIDE, SPELT_OUT = range(4)
+
+_WINDOWS = "id BIGINT, form INT, at BIGINT, window BIGINT, length INT, values ARRAY<BIGINT>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -55,8 +58,11 @@ def _in_capitals(words: Words, starts_text: np.ndarray) -> np.ndarray:
     return np.append(both, False) | np.append(False, both)
 
 
-def templates(words: Words) -> np.ndarray:
-    """The words' hashes with placeholders for numbers, units after a number, and names."""
+def templates(words: Words, inside: bool = False) -> np.ndarray:
+    """The words' hashes with placeholders for numbers, units after a number, and names.
+
+    Texts that stand ``inside`` a sentence, as a quoted question does, do not open one.
+    """
     n = len(words.starts)
     if not n:
         return words.hashes
@@ -70,7 +76,7 @@ def templates(words: Words) -> np.ndarray:
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     starts_text = np.zeros(n, bool)
     starts_text[words.first[:-1][words.first[:-1] < n]] = True
-    opens |= starts_text
+    opens = opens & ~starts_text if inside else opens | starts_text
     unit = np.zeros(n, bool)
     unit[1:] = number[:-1] & np.isin(words.hashes[1:], _unit_hashes())
     unit &= ~starts_text
@@ -79,34 +85,56 @@ def templates(words: Words) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, lengths: list[int]) -> Iterator[pa.RecordBatch]:
-    """Template windows with the original words of their slots (null elsewhere), those in the filter ``wanted`` only.
+    """Windows of the plain words and of the template, those in the filter ``wanted`` only.
 
-    Without a filter, texts shorter than a window make one window of all their words, and
-    windows with names come a second time with these ``spelt_out``.
+    Template windows come with the original words of their slots (null elsewhere) and
+    have a slot at least; plain ones have no ``values`` and come once for each document.
+    Without a filter, texts shorter than a window make one window of all their words.  What
+    would differ inside a sentence comes in that form, too, and windows with names also with these spelt out.
     """
     for batch in text_slices(batches, max_bytes=1 << 20):
         words = Words(batch.column("text"))
-        template, sizes = templates(words), np.diff(words.first)
-        forms = [template] if wanted is not None else [template, np.where(template == NAME, words.hashes, template)]
-        for spelt_out, form in enumerate(forms):
+        ids, sizes = batch.column("id"), np.diff(words.first)
+        for length in lengths:
+            hashes, at, text = words.windows(words.hashes, length)
+            if wanted is None:
+                keep = np.flatnonzero((sizes[text] == length) | (length == WINDOW_WORDS))
+            else:
+                keep = np.flatnonzero(_contains(wanted, hashes))
+                order = keep[np.lexsort((hashes[keep], text[keep]))]
+                again = (hashes[order][1:] == hashes[order][:-1]) & (text[order][1:] == text[order][:-1])
+                keep = order[np.append(True, ~again)[: len(order)]]
+            yield _batch(ids, PLAIN, text[keep], at[keep] - words.first[text[keep]], hashes[keep], length, None)
+        template = templates(words)
+        forms = {TEMPLATE: template}
+        if wanted is None:
+            forms |= {INSIDE: templates(words, inside=True), SPELT_OUT: np.where(template == NAME, words.hashes, template)}
+        for number, form in forms.items():
             slot = form <= UNIT
-            slots, names = np.append(0, np.cumsum(slot)), np.append(0, np.cumsum(template == NAME))
+            slots, other = np.append(0, np.cumsum(slot)), np.append(0, np.cumsum(form != template))
             for length in lengths:
                 hashes, at, text = words.windows(form, length)
-                keep = slots[at + length] - slots[at] <= length - LITERAL_WORDS
-                if wanted is None:
-                    keep &= (sizes[text] == length) | (length == WINDOW_WORDS)
-                else:
-                    keep &= _contains(wanted, hashes)
-                if spelt_out:
-                    keep &= names[at + length] > names[at]
+                filled = slots[at + length] - slots[at]
+                keep = (filled > 0) & (filled <= length - LITERAL_WORDS)
+                if number == INSIDE:
+                    keep &= other[words.first[text + 1]] > other[words.first[text]]
+                elif number == SPELT_OUT:
+                    keep &= other[at + length] > other[at]
+                keep &= (sizes[text] == length) | (length == WINDOW_WORDS) if wanted is None else _contains(wanted, hashes)
                 hashes, at, text = hashes[keep], at[keep], text[keep]
-                values = np.where(slot, words.hashes, np.uint64(0)).view(np.int64)[at[:, None] + np.arange(length)]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.reshape(-1)))
-                yield pa.record_batch(
-                    [batch.column("id").take(pa.array(text)), pa.array(at - words.first[text]), pa.array(hashes.view(np.int64)),
-                     lists, pa.array(np.full(len(at), bool(spelt_out)))],
-                    ["id", "at", "window", "values", "spelt_out"])
+                values = np.where(slot, words.hashes, np.uint64(0))[at[:, None] + np.arange(length)]
+                yield _batch(ids, number, text, at - words.first[text], hashes, length, values)
+
+
+def _batch(ids: pa.Array, form: int, text: np.ndarray, at: np.ndarray, hashes: np.ndarray, length: int,
+           values: np.ndarray | None) -> pa.RecordBatch:
+    n = len(text)
+    lists = pa.nulls(n, pa.list_(pa.int64())) if values is None else pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1, dtype=np.int32) * length), pa.array(values.reshape(-1).view(np.int64)))
+    return pa.record_batch(
+        [ids.take(pa.array(text)), pa.array(np.full(n, form, np.int32)), pa.array(at), pa.array(hashes.view(np.int64)),
+         pa.array(np.full(n, length, np.int32)), lists],
+        ["id", "form", "at", "window", "length", "values"])
 
 
 def _contains(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -142,21 +170,20 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark, lengths = documents.sparkSession, list(range(LEAST_WORDS, WINDOW_WORDS + 1))
     texts = benchmark.select(F.col("item_id").alias("id"), "text").where("text IS NOT NULL")
-    items = texts.mapInArrow(lambda b: _windows(b, None, lengths), _WINDOWS).withColumn("length", F.size("values"))
+    items = texts.mapInArrow(lambda b: _windows(b, None, lengths), _WINDOWS)
     used = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most WINDOW_WORDS values
     bits = spark.sparkContext.broadcast(window_filter(items))
     # Stored, as two steps need them and the texts are much larger.
     found = staged(documents.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL").mapInArrow(
         lambda b: _windows(b, bits.value, used), _WINDOWS), "item-windows")
-    end = F.col("at") + F.col("length")
-    item_words = items.groupBy("id").agg(F.coalesce(F.max(F.when(~F.col("spelt_out"), end)), F.max(end)).alias("item_words"))
+    item_words = items.where(F.col("form") == PLAIN).groupBy("id").agg(F.max(F.col("at") + F.col("length")).alias("item_words"))
     shared = (
-        items.select("window", "length", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("values").alias("item_values"))
-        .join(found.select("window", F.col("id").alias("doc_id"), "at", "values"), "window")
-        .where(F.size("values") == F.col("length"))
-        .select("*", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("values") == F.col("item_values")).alias("own"))
+        items.select("window", "length", "form", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("values").alias("item_values"))
+        .join(found.select("window", "length", F.col("id").alias("doc_id"), "at", "values"), ["window", "length"])
+        .withColumn("shift", F.when(F.col("form") != PLAIN, F.col("at") - F.col("item_at")))
+        .withColumn("own", (F.col("form") == PLAIN) | (F.col("values") == F.col("item_values")))
     )
-    place = ["doc_id", "item_id", "shift"]
+    place = ["doc_id", "item_id", "form", "shift"]
     # At one shift, each item value must stand for one value of the document, or only windows with the item's own values count.
     slots = shared.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("slot")).where("slot.item_values != 0")
     slots = slots.groupBy(*place, "slot.item_values").agg(F.min("slot.values").alias("low"), F.max("slot.values").alias("high"))

@@ -85,11 +85,15 @@ class Words:
             first = last
         return out
 
-    def windows(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of ``length`` consecutive words within a text, their first words, and their texts."""
-        sizes = np.maximum(np.diff(self.first) - length + 1, 0)
+    def windows(self, hashes: np.ndarray, length: int, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of ``length`` consecutive words within a text, their first words, and their texts.
+
+        ``first`` is given where ``hashes`` are not one for each word: the index of each text's first, and the total.
+        """
+        first = self.first if first is None else first
+        sizes = np.maximum(np.diff(first) - length + 1, 0)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.arange(len(text)) + np.repeat(self.first[:-1] - (np.cumsum(sizes) - sizes), sizes)
+        at = np.arange(len(text)) + np.repeat(first[:-1] - (np.cumsum(sizes) - sizes), sizes)
         out = np.zeros(len(at), np.uint64)
         for i in range(length):
             out = out * np.uint64(_BASE) + hashes[at + i]

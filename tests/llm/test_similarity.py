@@ -81,6 +81,17 @@ def test_items_are_found_in_any_case(spark):
     assert {r["doc_id"]: r["exact"] for r in found.collect()} == {0: True, 1: True, 2: False}
 
 
+def test_short_items_are_found_word_for_word_wherever_they_stand(spark):
+    items = ["What is the capital of France?", "What is 12 + 30 * 4?", "Did Goethe or Schiller write Faust?",
+             "How many apples does Anna buy for 12 dollars?"]
+    texts = [f'Then she asked, "{item}" and left.' for item in items]
+    texts += [items[3].replace("Anna", "Bob"), texts[3].replace("12", "15"), "What is the capital of Spain?", "What is 13 + 30 * 4?"]  # the last is too short for other values
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")).collect()
+    assert {(r["doc_id"], r["item_id"], r["exact"]) for r in found} == {
+        (0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False), (5, 3, False), (6, 0, False)}
+
+
 def test_notices_equal_brute_force(spark):
     draw = random.Random(4)
     filler = ["plain", "words", "version", "license", "the", "2", "under"]
