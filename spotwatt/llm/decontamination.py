@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units.
 
 Texts are brought to a template: numbers, units after a number, and names (words
-with a capital inside a sentence) become placeholders of their type.  Capitals tell
+with a capital inside a sentence) become placeholders of their type, one for
+each however many words it has.  Capitals tell
 no names where a text is all in capitals or in lower case, so items are looked for with
 their names spelt out, too.  Windows of plain words and of
 template words that documents and benchmark share are joined by hash.  Windows that hold the item's own values
@@ -39,7 +40,10 @@ NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 # Forms of windows: plain words, and templates of texts as they stand, as if inside a sentence, and with names spelt out.
 PLAIN, TEMPLATE, INSIDE, SPELT_OUT = range(4)
 
-_WINDOWS = "id BIGINT, form INT, at BIGINT, window BIGINT, length INT, values ARRAY<BIGINT>"
+# ``at`` counts words of the form; ``starts`` and ``ends`` count those of the text.  A name is ``known_by`` its last
+# word: 'Then Anna' and 'Anna' are the same.
+_WINDOWS = ("id BIGINT, form INT, at BIGINT, starts BIGINT, ends BIGINT, window BIGINT, length INT, "
+            "values ARRAY<BIGINT>, known_by ARRAY<BIGINT>")
 
 
 def _unit_hashes() -> np.ndarray:
@@ -84,10 +88,25 @@ def templates(words: Words, inside: bool = False) -> np.ndarray:
     return np.where(unit, UNIT, np.where(number, NUMBER, out))
 
 
+def _joined(words: Words, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a template begin if each number (1,200 or 3.5) and each name (Mary Ann) is one, and a hash of each one's words.
+
+    The parts of a number or name have one character between them.
+    """
+    gap, between = words.starts[1:] - words.ends[:-1], words.data[words.ends[:-1]]
+    joins = (template[1:] == template[:-1]) & ((template[1:] == NUMBER) | (template[1:] == NAME))
+    joins &= (gap == 1) | ((gap == 2) & (between == 0xC2)) | ((gap == 3) & (between == 0xE2))
+    opens = np.append(True, ~joins)
+    opens[words.first[:-1][words.first[:-1] < len(opens)]] = True
+    begins = np.flatnonzero(opens)
+    part = np.arange(len(opens)) - begins[np.cumsum(opens) - 1]
+    return begins, np.add.reduceat(words.hashes * (2 * part + 1).astype(np.uint64), begins)
+
+
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, lengths: list[int]) -> Iterator[pa.RecordBatch]:
     """Windows of the plain words and of the template, those in the filter ``wanted`` only.
 
-    Template windows come with the original words of their slots (null elsewhere) and
+    Template windows come with hashes of the original words of their slots (0 elsewhere) and
     have a slot at least; plain ones have no ``values`` and come once for each document.
     Without a filter, texts shorter than a window make one window of all their words.  What
     would differ inside a sentence comes in that form, too, and windows with names also with these spelt out.
@@ -104,37 +123,45 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, lengt
                 order = keep[np.lexsort((hashes[keep], text[keep]))]
                 again = (hashes[order][1:] == hashes[order][:-1]) & (text[order][1:] == text[order][:-1])
                 keep = order[np.append(True, ~again)[: len(order)]]
-            yield _batch(ids, PLAIN, text[keep], at[keep] - words.first[text[keep]], hashes[keep], length, None)
+            at, text = at[keep] - words.first[text[keep]], text[keep]
+            yield _batch(ids, PLAIN, text, at, at, at + length, hashes[keep], length, None)
+        if not len(words.starts):
+            continue
         template = templates(words)
         forms = {TEMPLATE: template}
         if wanted is None:
             forms |= {INSIDE: templates(words, inside=True), SPELT_OUT: np.where(template == NAME, words.hashes, template)}
         for number, form in forms.items():
+            other = np.append(0, np.cumsum(form != template))
+            begins, parts = _joined(words, form)
+            form, first, begins = form[begins], np.searchsorted(begins, words.first), np.append(begins, len(form))
             slot = form <= UNIT
-            slots, other = np.append(0, np.cumsum(slot)), np.append(0, np.cumsum(form != template))
+            known_by = np.where(form == NAME, words.hashes[begins[1:] - 1], parts)
+            slots = np.append(0, np.cumsum(slot))
             for length in lengths:
-                hashes, at, text = words.windows(form, length)
+                hashes, at, text = words.windows(form, length, first)
                 filled = slots[at + length] - slots[at]
                 keep = (filled > 0) & (filled <= length - LITERAL_WORDS)
                 if number == INSIDE:
                     keep &= other[words.first[text + 1]] > other[words.first[text]]
                 elif number == SPELT_OUT:
-                    keep &= other[at + length] > other[at]
-                keep &= (sizes[text] == length) | (length == WINDOW_WORDS) if wanted is None else _contains(wanted, hashes)
+                    keep &= other[begins[at + length]] > other[begins[at]]
+                keep &= (np.diff(first)[text] == length) | (length == WINDOW_WORDS) if wanted is None else _contains(wanted, hashes)
                 hashes, at, text = hashes[keep], at[keep], text[keep]
-                values = np.where(slot, words.hashes, np.uint64(0))[at[:, None] + np.arange(length)]
-                yield _batch(ids, number, text, at - words.first[text], hashes, length, values)
+                values = [np.where(slot, of_slot, np.uint64(0))[at[:, None] + np.arange(length)] for of_slot in (parts, known_by)]
+                yield _batch(ids, number, text, at - first[text], begins[at] - words.first[text],
+                             begins[at + length] - words.first[text], hashes, length, values)
 
 
-def _batch(ids: pa.Array, form: int, text: np.ndarray, at: np.ndarray, hashes: np.ndarray, length: int,
-           values: np.ndarray | None) -> pa.RecordBatch:
+def _batch(ids: pa.Array, form: int, text: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray,
+           length: int, values: list[np.ndarray] | None) -> pa.RecordBatch:
     n = len(text)
-    lists = pa.nulls(n, pa.list_(pa.int64())) if values is None else pa.ListArray.from_arrays(
-        pa.array(np.arange(n + 1, dtype=np.int32) * length), pa.array(values.reshape(-1).view(np.int64)))
+    lists = [pa.nulls(n, pa.list_(pa.int64()))] * 2 if values is None else [pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1, dtype=np.int32) * length), pa.array(v.reshape(-1).view(np.int64))) for v in values]
     return pa.record_batch(
-        [ids.take(pa.array(text)), pa.array(np.full(n, form, np.int32)), pa.array(at), pa.array(hashes.view(np.int64)),
-         pa.array(np.full(n, length, np.int32)), lists],
-        ["id", "form", "at", "window", "length", "values"])
+        [ids.take(pa.array(text)), pa.array(np.full(n, form, np.int32)), pa.array(at), pa.array(begin), pa.array(end),
+         pa.array(hashes.view(np.int64)), pa.array(np.full(n, length, np.int32)), *lists],
+        ["id", "form", "at", "starts", "ends", "window", "length", "values", "known_by"])
 
 
 def _contains(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -176,22 +203,23 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Stored, as two steps need them and the texts are much larger.
     found = staged(documents.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL").mapInArrow(
         lambda b: _windows(b, bits.value, used), _WINDOWS), "item-windows")
-    item_words = items.where(F.col("form") == PLAIN).groupBy("id").agg(F.max(F.col("at") + F.col("length")).alias("item_words"))
+    item_words = items.where(F.col("form") == PLAIN).groupBy("id").agg(F.max("ends").alias("item_words"))
     shared = (
-        items.select("window", "length", "form", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("values").alias("item_values"))
-        .join(found.select("window", "length", F.col("id").alias("doc_id"), "at", "values"), ["window", "length"])
+        items.select("window", "length", "form", "starts", "ends", F.col("id").alias("item_id"),
+                     F.col("at").alias("item_at"), F.col("values").alias("item_values"), F.col("known_by").alias("item_known_by"))
+        .join(found.select("window", "length", F.col("id").alias("doc_id"), "at", "values", "known_by"), ["window", "length"])
         .withColumn("shift", F.when(F.col("form") != PLAIN, F.col("at") - F.col("item_at")))
         .withColumn("own", (F.col("form") == PLAIN) | (F.col("values") == F.col("item_values")))
     )
     place = ["doc_id", "item_id", "form", "shift"]
     # At one shift, each item value must stand for one value of the document, or only windows with the item's own values count.
-    slots = shared.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("slot")).where("slot.item_values != 0")
-    slots = slots.groupBy(*place, "slot.item_values").agg(F.min("slot.values").alias("low"), F.max("slot.values").alias("high"))
-    slots = slots.groupBy(*place).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
-                                      F.bool_and((F.col("low") == F.col("item_values")) & (F.col("high") == F.col("item_values"))).alias("exact"))
-    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("item_at", F.col("item_at") + F.col("length") - 1))))
+    slots = shared.select(*place, F.explode(F.arrays_zip("item_known_by", "known_by", "item_values", "values")).alias("slot"))
+    slots = slots.where("slot.item_values != 0").groupBy(*place, "slot.item_known_by").agg(
+        (F.min("slot.known_by") == F.max("slot.known_by")).alias("one"), F.bool_and(F.expr("slot.values = slot.item_values")).alias("own"))
+    slots = slots.groupBy(*place).agg(F.bool_and("one").alias("consistent"), F.bool_and("own").alias("exact"))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("starts", F.col("ends") - 1))))
     return (
-        shared.select(*place, "item_at", "length", "own").distinct().join(slots, place, "left")
+        shared.select(*place, "starts", "ends", "own").distinct().join(slots, place, "left")
         .where(F.col("own") | F.col("consistent"))
         .groupBy("doc_id", "item_id")
         .agg(F.size(covered).alias("shared_words"), F.bool_and(F.coalesce("exact", F.lit(True))).alias("exact"))

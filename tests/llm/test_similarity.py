@@ -92,6 +92,18 @@ def test_short_items_are_found_word_for_word_wherever_they_stand(spark):
         (0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False), (5, 3, False), (6, 0, False)}
 
 
+def test_values_may_have_more_words_than_the_items_own(spark):
+    item = "so If Anna pays 12 dollars for 3 apples then how much does Anna pay for 9 apples today"
+    other = item.replace("Anna", "Mary Ann").replace("12", "1,200").replace("3", "3.5")
+    texts = [other, item.replace("12", "1 200"), f'They asked, "{other[3:]}"', other.replace("Mary Ann", "Bob", 1), item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    for start in (0, 3):  # without its first word, the item opens a sentence
+        benchmark = spark.createDataFrame([(1, item[start:]), (2, other[start:])], "item_id BIGINT, text STRING")
+        found = decontamination.find_items(docs, benchmark).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found if r["doc_id"] != 3} == {(d, i) for d in (0, 1, 2, 4) for i in (1, 2)}
+        assert {r["item_words"] for r in found} == {19 - (start > 0), 23 - (start > 0)}
+
+
 def test_notices_equal_brute_force(spark):
     draw = random.Random(4)
     filler = ["plain", "words", "version", "license", "the", "2", "under"]
