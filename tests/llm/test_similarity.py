@@ -128,6 +128,18 @@ def test_notices_equal_brute_force(spark):
     assert (rows[2]["places"], rows[2]["phrase_labels"], rows[3]["places"]) == ([0, 2], ["mit"], [1])
 
 
+def test_a_fuller_notice_only_hides_its_own_words(spark):
+    by, nc, sa, both = (f"Licensed under CC {name} 4.0." for name in ("BY", "BY-NC", "BY-SA", "BY-NC-SA"))
+    far = " plain words" * 60 + " "
+    cases = {by: "by", nc: "nc", sa: "sa", both: "nc sa", by + far + nc: "by nc", nc + far + by: "by nc", by + nc: "by nc", nc + by: "by nc",
+             nc + nc: "nc", nc + sa: "nc sa", both + by: "by nc sa", "This CC BY-NC 4.0 work is licensed under its terms": "nc"}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id BIGINT, text STRING")
+    labels = license_scan.notice_labels(F.col("notices"))
+    found = {r["doc_id"]: set(r["labels"]) for r in license_scan.scan_licenses(docs).select("doc_id", labels.alias("labels")).collect()}
+    for i, (text, expected) in enumerate(cases.items()):
+        assert found[i] == {"cc-by" if e == "by" else f"cc-by-{e}" for e in expected.split()}, text
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "LEAF", 8)  # deep trees from few points
     monkeypatch.setattr(cover_tree, "BLOCK_VECTORS", 100)
