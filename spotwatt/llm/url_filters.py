@@ -61,25 +61,49 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), plain)
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """``link`` as an absolute url, read on the page at ``url``; null if it is empty, or relative and the page has no address."""
+    site, path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    full = (
+        F.when(link == "", None)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(site == "", None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(site, folder, link)))
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path_of(full), r"/(\.\.?)$", "/$1/"), "/")
+    plain = F.array_join(F.reduce(parts, F.array().cast("array<string>"), step), "/")
+    return F.when(path_of(full).contains("/."), F.concat(
+        F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0), plain, F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1))).otherwise(full)
+
+
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge each row of ``pages`` (page_id, url, html).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` and ``address``.  A page's own rule decides.  Else, if a rule
     allows any equivalent address the page is allowed; else, if a rule blocks one,
-    it is blocked; else it is allowed.  Null html has no links, relative links
-    are ignored, and pages without a url are allowed.
+    it is blocked; else it is allowed.  Null html has no links, and pages
+    without a url are allowed.
     """
     judged = pages.select("page_id", "url", "html").select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
         address(F.col("url")).alias("address"),
-        address(F.regexp_extract("html", _CANONICAL, 1)).alias("canonical"),
-        address(F.regexp_extract("html", _REFRESH, 1)).alias("target"))
+        F.array(*[resolved(F.regexp_extract("html", link, 1), F.col("url")) for link in (_CANONICAL, _REFRESH)]).alias("links"))
     found = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    links = judged.select(F.explode(F.array("canonical", "target")).alias("b"), F.col("address").alias("a")).where("a != b")
-    # Link targets need not be pages of the corpus, but rules decide on them too.
-    targets = links.select(F.col("b").alias("address"), matching_rule(
-        F.regexp_extract("b", "^[^/?]*", 0), F.regexp_extract("b", r"^[^/?]*([^?]*)", 1), rules)["verdict"].alias("verdict"))
+    links = judged.select(F.explode("links").alias("url"), F.col("address").alias("a"))
+    links = links.withColumn("b", address(F.col("url"))).where("a != b")
+    # Link targets need not be pages of the corpus, but rules decide on them too; an empty path is the site's first page.
+    path = F.when(path_of(F.col("url")) == "", "/").otherwise(path_of(F.col("url")))
+    targets = links.select(F.col("b").alias("address"), matching_rule(host_of(F.col("url")), path, rules)["verdict"].alias("verdict"))
     decided = found.select("address", F.col("found.verdict").alias("verdict")).union(targets).where("verdict IS NOT NULL")
     # 'allow' comes before 'block', so the least decision gives it precedence.
     decided = decided.groupBy("address").agg(F.min("verdict").alias("verdict"))

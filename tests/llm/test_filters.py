@@ -47,6 +47,17 @@ def test_verdicts_spread_to_aliases_and_allow_goes_first(spark):
     assert judge_pages(table.limit(0), rules).count() == 0
 
 
+def test_links_lead_to_sites_and_folders_that_are_no_pages(spark):
+    rules = [Rule(BLOCK, "net"), Rule(BLOCK, "site.com", "/de/")]
+    links = {"https://spam.example.net/": BLOCK, "https://spam.example.net": BLOCK, "//spam.example.net/?q": BLOCK, "/de/": BLOCK,
+             "../de/1": BLOCK, "../../../de/./x": BLOCK, "../de/..": ALLOW, "de/": ALLOW, "/login?next=http://a.net/": ALLOW,
+             "?de": ALLOW, "#de": ALLOW, "mailto:a@b.net": ALLOW, "http://site.com/de/2": BLOCK}
+    for html in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        rows = [(i, f"http://site.com/en/{i}", html.format(link)) for i, link in enumerate(links)]
+        found = judge_pages(spark.createDataFrame([*rows, (99, None, html.format("/de/"))], "page_id BIGINT, url STRING, html STRING"), rules)
+        assert {r["page_id"]: r["verdict"] for r in found.collect()} == {**dict(enumerate(links.values())), 99: ALLOW}
+
+
 def test_held_out_texts_get_their_language(spark):
     draw = random.Random(6)
     syllables = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["schn", "ung", "ei", "ver"], "cc": ["é", "eau", "ou", "ç"]}
