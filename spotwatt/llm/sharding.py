@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotwatt.llm.storage import staged
+
 
 def _jumps(key: Column, shards: int, most: int) -> Column:
     """The last shard below ``shards`` and the next jump's target, after at most ``most`` jumps."""
@@ -54,10 +56,11 @@ def number_slots(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 
     Shards are numbered in parallel: rows fall into small groups by their key's
     hash, a group's rows are ordered by ``order``, and the sizes of the groups
-    before it, one number for each shard and group, give its first slot.
+    before it, one number for each shard and group, give its first slot.  The rows
+    are staged, as they are read both to be counted and to be numbered.
     """
     groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(groups)))
+    grouped = staged(rows.withColumn("_group", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(groups))), "sharded")
     sizes = grouped.groupBy("shard", "_group").agg(F.count("*").alias("_rows"))
     earlier = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("shard", "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))

@@ -1,11 +1,14 @@
 """Shards, URL verdicts and language predictions on small rows."""
 
 import random
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from spotwatt.llm import language_id, sharding
 from spotwatt.llm.url_filters import ALLOW, BLOCK, Rule, judge_pages
+from tests.compare import data_dir
 
 
 def test_one_more_shard_only_takes_rows(spark):
@@ -29,6 +32,19 @@ def test_slots_have_no_gaps(spark):
     assert len(placed) == 500
 
 
+def test_sharding_works_after_the_same_table_was_read():
+    """What a session ran before can lead Spark to other filters, so this takes a new one."""
+    job = """if True:
+        import sys
+        from spotwatt.llm.queries import document_shards
+        from spotwatt.session import build_session
+        spark = build_session("local[2]", shuffle_partitions=4)
+        spark.read.parquet(sys.argv[1] + "/documents.parquet").select("doc_id", "text", "lang").collect()
+        assert document_shards(spark, sys.argv[1]).count() > 0
+    """
+    subprocess.run([sys.executable, "-c", job, data_dir("sf0.001")], check=True, timeout=300)
+
+
 def test_verdicts_spread_to_aliases_and_allow_goes_first(spark):
     rules = [Rule(BLOCK, "bad.com"), Rule(ALLOW, "bad.com", "/ok/"), Rule(BLOCK, "spam.org", "/x")]
     link = '<link href="{}" rel=canonical>'
