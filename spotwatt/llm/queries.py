@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.llm import bpe, cover_tree, decontamination, jaccard_join, language_id, license_scan, sharding, token_files, url_filters
+from spotwatt.llm import (
+    bpe,
+    cover_tree,
+    decontamination,
+    jaccard_join,
+    language_id,
+    license_scan,
+    sharding,
+    speculative_bpe,
+    token_alignment,
+    token_files,
+    url_filters,
+)
 from spotwatt.llm.storage import read_table
 from spotwatt.session import shared_dir
 
@@ -48,6 +60,21 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like :func:`bpe_round_trip`, by a tokenizer that merges within lower-case words."""
+    definition = tokenizer_path("word_bpe_49k.json")
+    encoded = speculative_bpe.encode_documents(read_table(spark, tables_dir, "documents"), definition)
+    return speculative_bpe.decode_documents(encoded, definition).select(
+        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level BPE and of a sentencepiece model line up."""
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                        tokenizer_path("piece_bpe_32k.model"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard and slot, its size and checksum, and where it would go with one more shard.
 
