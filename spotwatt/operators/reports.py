@@ -142,9 +142,13 @@ def month_to_date_price(costs: DataFrame) -> DataFrame:
 
 def year_to_date(costs: DataFrame) -> DataFrame:
     """The cumulative daily view: day sums and mean price, with year-to-date energy and cost."""
+    return year_to_date_of_days(daily_rollup(costs))
+
+
+def year_to_date_of_days(daily: DataFrame) -> DataFrame:
+    """The cumulative daily view from the rows of :func:`daily_rollup`, computed or stored."""
     w = (Window.partitionBy("meter_id", F.year("date"))
          .orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    daily = daily_rollup(costs)
     return daily.select(
         "meter_id", "date",
         F.col("total_kwh").alias("daily_consumption_kwh"),

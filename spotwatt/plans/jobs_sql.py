@@ -67,3 +67,8 @@ FROM spot
 APPEND_COSTS_LAKE_SQL = _PARSED + """
 SELECT meter_id, timezone('UTC', "timestamp") AS ts_time, consumption_kwh, price_cents_per_kwh, cost_eur FROM good
 """
+
+COMPACT_COSTS_LAKE_SQL = _PARSED + """
+SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS run, meter_id, timezone('UTC', "timestamp") AS ts_time,
+       consumption_kwh, price_cents_per_kwh, cost_eur FROM good
+"""
