@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import parse_price_text, with_vat
 from spotwatt.functions.time import local_to_instant, parse_instant, parse_wall_time
 from spotwatt.operators.dedupe import keep_last
+from spotwatt.operators.joins import broadcast_if_small
 from spotwatt.settings import VAT_RATE, ZONE
 
+# Responses of the current-price service, each of a day or two of intervals, that are small enough to broadcast.
+BROADCAST_RESPONSES = 10_000
+
 
 def spot_prices_with_vat(feed: DataFrame, vat_rate: Decimal | str | float = VAT_RATE,
                          zone: str = ZONE) -> DataFrame:
@@ -86,38 +90,34 @@ def price_interval_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def _hour_buckets(start, end):
-    """Hour starts (as epoch hours) that the half-open range [start, end) touches."""
-    first = F.floor(F.unix_micros(start) / 3_600_000_000)
-    last = F.floor((F.unix_micros(end) - 1) / 3_600_000_000)
-    return F.sequence(first, last)
-
-
 def price_in_force(probes: DataFrame, responses: DataFrame) -> DataFrame:
     """The current-price response in force at each probe instant and its price then.
 
     ``probes`` has ``probe_id`` and ``at``.  The response used is the latest one
-    fetched at or before ``at`` (ties to the greater ``fetch_id``); within it the
+    fetched at or before ``at`` (ties to the greater ``fetch_id``), however long ago; within it the
     first interval in array order with ``start <= at < end`` gives the price.
+    Repeated probes count once.
 
-    A response is in force until the next fetch, the newest one until now.  That
-    range, like every price interval, is expanded into the hours it touches, so
-    both lookups are equi-joins with a range check.  Only the fetch times, a row
-    per fetch of the service, are put in order.
+    Probes are dealt out evenly, whatever their times, and every part has the fetch
+    times, a row per fetch of the service, sorted in between: the last one before a probe is its response.
     """
-    hour = F.floor(F.unix_micros("at") / 3_600_000_000)
-    until = F.lead("fetched_at").over(Window.orderBy("fetched_at", "fetch_id"))
-    valid = responses.select("fetch_id", "fetched_at").withColumn(
-        "until", F.coalesce(until, F.greatest(F.col("fetched_at"), F.current_timestamp()) + F.expr("INTERVAL 1 HOUR")))
-    valid = valid.where(F.col("until") > F.col("fetched_at")).withColumn(
-        "valid_hour", F.explode(_hour_buckets(F.col("fetched_at"), F.col("until"))))
-    intervals = price_interval_rows(responses).where(F.col("end_ts") > F.col("start_ts")).select(
-        F.col("fetch_id").alias("of_fetch"), "pos", "start_ts", "end_ts", "price",
-        F.explode(_hour_buckets(F.col("start_ts"), F.col("end_ts"))).alias("price_hour"))
-    return (
-        probes.join(valid, (hour == F.col("valid_hour")) & (F.col("fetched_at") <= F.col("at"))
-                    & (F.col("at") < F.col("until")), "left")
-        .join(intervals, (F.col("fetch_id") == F.col("of_fetch")) & (hour == F.col("price_hour"))
-              & (F.col("start_ts") <= F.col("at")) & (F.col("at") < F.col("end_ts")), "left")
-        .groupBy("probe_id", "at").agg(F.max("fetch_id").alias("fetch_id"), F.min_by("price", "pos").alias("price"))
-    )
+    parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = probes.select("probe_id", "at", F.pmod(F.xxhash64("probe_id", "at"), F.lit(parts)).cast("int").alias("part"))
+    fetched = responses.select(
+        F.col("fetched_at").alias("at"), "fetch_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    # A probe comes after the responses of its own instant.
+    in_order = (Window.partitionBy("part").orderBy("at", F.asc_nulls_last("fetch_id"))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = asked.withColumn("asked", F.lit(True)).unionByName(fetched, allowMissingColumns=True)
+    found = both.withColumn("fetch_id", F.last("fetch_id", ignorenulls=True).over(in_order)).where("asked")
+    found = found.groupBy("part", "probe_id", "at").agg(F.max("fetch_id").alias("fetch_id"))
+
+    intervals = F.transform("prices", lambda p: F.struct(
+        parse_instant(p["startDate"], fractional_seconds=True).alias("start"),
+        parse_instant(p["endDate"], fractional_seconds=True).alias("end"), p["price"].alias("price")))
+    priced = keep_last(responses.select("fetch_id", "fetched_at", intervals.alias("intervals")),
+                       ["fetch_id"], order=["fetched_at"], values=["intervals"])
+    at = F.col("at")
+    current = F.filter("intervals", lambda i: (i["start"] <= at) & (at < i["end"]))
+    return (found.join(broadcast_if_small(priced, BROADCAST_RESPONSES), "fetch_id", "left")
+            .select("probe_id", "at", "fetch_id", F.get(current, F.lit(0))["price"].alias("price")))

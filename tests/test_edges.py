@@ -169,6 +169,21 @@ def test_price_lookup_ties_go_to_the_greater_fetch_id(spark):
     assert got == [(9, 2.0)]
 
 
+def test_the_last_response_stays_in_force_whatever_the_time_is_now(spark):
+    def interval(hour, price):
+        return {"startDate": f"2099-03-01T{hour:02}:00:00.000Z", "endDate": f"2099-03-01T{hour + 1:02}:00:00.000Z", "price": price}
+
+    fetched = dt.datetime(2099, 2, 28, 22, tzinfo=UTC)
+    responses = spark.createDataFrame([(1, fetched, [interval(h, float(h)) for h in range(22)])] * 2, SCHEMAS["price_intervals"])
+    hours = [fetched + dt.timedelta(hours=h) for h in range(-1, 24)]
+    # Many documents fetched in one instant, some of them landed twice.
+    probes = [(i, hours[i]) for i in range(25)] + [(100 + i % 300, hours[15]) for i in range(500)]
+    rows = prices.price_in_force(spark.createDataFrame(probes, "probe_id long, at timestamp"), responses).collect()
+    assert len(rows) == 325
+    expected = {0: (None, None), 1: (1, None), 2: (1, None)} | {i: (1, float(i - 3)) for i in range(3, 25)}
+    assert {r["probe_id"]: (r["fetch_id"], r["price"]) for r in rows} == expected | {100 + i: (1, 12.0) for i in range(300)}
+
+
 def test_refresh_takes_readings_by_wall_time_not_by_document_year(spark):
     from spotwatt.plans.jobs import refresh_year
     from spotwatt.session import shared_dir
