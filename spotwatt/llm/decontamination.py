@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.llm.storage import staged, text_slices
+from spotwatt.llm.storage import row_key, staged, text_slices
 from spotwatt.llm.words import Words
 
 WINDOW_WORDS = 8
@@ -27,7 +27,8 @@ WINDOW_WORDS = 8
 LEAST_WORDS = 5
 # Words of a template window that are not placeholders, at least.
 LITERAL_WORDS = 4
-# A document repeats an item if it shares this many words in a row or in parts, or all of a shorter item.
+# A document repeats an item if it shares this many words in a row or in parts, or all of a shorter item word for word.
+# With other values, a shorter item is an everyday phrase.
 SHARED_WORDS = 13
 # Bits of the filter that spares the join most of the corpus; it fits in 8 MB however large the benchmark is.
 FILTER_BITS = 26
@@ -217,18 +218,27 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = slots.where("slot.item_values != 0").groupBy(*place, "slot.item_known_by").agg(
         (F.min("slot.known_by") == F.max("slot.known_by")).alias("one"), F.bool_and(F.expr("slot.values = slot.item_values")).alias("own"))
     slots = slots.groupBy(*place).agg(F.bool_and("one").alias("consistent"), F.bool_and("own").alias("exact"))
-    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("starts", F.col("ends") - 1))))
+
+    def covered(where: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(F.when(where, F.sequence("starts", F.col("ends") - 1))))))
+
     return (
         shared.select(*place, "starts", "ends", "own").distinct().join(slots, place, "left")
         .where(F.col("own") | F.col("consistent"))
         .groupBy("doc_id", "item_id")
-        .agg(F.size(covered).alias("shared_words"), F.bool_and(F.coalesce("exact", F.lit(True))).alias("exact"))
+        .agg(covered(F.lit(True)).alias("shared_words"), covered(F.col("own")).alias("own_words"),
+             F.bool_and(F.coalesce("exact", F.lit(True))).alias("exact"))
         .join(item_words.withColumnRenamed("id", "item_id"), "item_id")
-        .where(F.col("shared_words") >= F.least("item_words", F.lit(SHARED_WORDS)))
+        .where((F.col("shared_words") >= SHARED_WORDS) | (F.col("own_words") >= F.col("item_words")))
         .select("doc_id", "item_id", "item_words", "shared_words", "exact")
     )
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that repeat an item of ``benchmark``; all columns stay."""
-    return documents.join(find_items(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those that repeat an item of ``benchmark``; all columns stay.
+
+    Ids may be null, and a text goes only for what it holds itself, not for others under its id.
+    """
+    found = find_items(documents.select(row_key().alias("doc_id"), "text"), benchmark)
+    leaks = found.select(F.col("doc_id").alias("_key")).distinct()
+    return documents.withColumn("_key", row_key()).join(leaks, "_key", "left_anti").select(documents.columns)

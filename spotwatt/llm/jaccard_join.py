@@ -1,10 +1,9 @@
-"""Joining similar texts with a MinHash LSH forest.
+"""Joining similar texts with MinHash signatures.
 
 Texts are compared as sets of word shingles.  Each set has a signature of MinHash
-codes, and each tree of the forest sorts the sets by its own codes, so that similar
-sets share a prefix.  Prefixes are shortened from the full depth until the chance
-that a pair at the threshold shares one in some tree reaches the target recall.
-Sets with a common prefix and signatures that agree enough form clusters, and
+codes, cut into bands.  Similar sets share a band; the bands are as long as the
+target recall allows for a pair at the threshold.
+Sets with a common band and signatures that agree enough form clusters, and
 within a cluster every pair is verified on the shingles themselves.
 
 A cluster of n sets can hold n * n / 2 links, so links are never listed: they are
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.llm.components import connected_components
-from spotwatt.llm.storage import groups, staged, text_slices
+from spotwatt.llm.storage import groups, row_key, staged, text_slices
 from spotwatt.llm.words import Words, mixed
 
 SHINGLE_WORDS = 5
@@ -230,9 +229,14 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 
 def keep_one_of_each_class(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``documents`` without those that have a similar one of smaller doc_id in their class; all columns stay.
+    """One of ``documents`` (doc_id, text) of each class, that of the smallest doc_id; all columns stay.
 
-    Rows that repeat a doc_id count as one document.
+    Rows that repeat both doc_id and text count as one document.  Ids may be null, and
+    different texts under one id are different documents.
     """
-    later = similar_documents(documents, threshold).where("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(documents.columns)
+    keyed = documents.select(row_key().alias("_key"), "doc_id", "text")
+    classes = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold)
+    first = (keyed.select("_key", "doc_id").join(classes.select(F.col("doc_id").alias("_key"), "class_id").distinct(), "_key")
+             .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")))
+    return (documents.withColumn("_key", row_key()).join(first.select("first._key"), "_key", "left_semi")
+            .dropDuplicates(["_key"]).select(documents.columns))

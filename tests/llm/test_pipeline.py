@@ -18,3 +18,17 @@ def test_stages_keep_columns_and_only_drop_documents(spark):
         docs = kept
     tokens = corpus_pipeline.encode_tokens(spark, docs, tables)
     assert tokens.where(F.length("ids") > 0).count() == docs.count()
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    tables = data_dir("sf0.001")
+    docs = read_table(spark, tables, "documents").where("lang = 'en' AND length(text) > 300").orderBy("doc_id").limit(60)
+    first, second, third = (r["text"] for r in docs.orderBy("doc_id").limit(3).collect())
+    # Made up: the first text has no id, the next two share one, and the third comes twice.
+    odd = spark.createDataFrame([(None, first), (7, second), (7, third), (7, third)], "doc_id BIGINT, text STRING")
+    odd = odd.withColumns({"lang": F.lit("en"), "source": F.lit("x"), "n_chars": F.length("text").cast("bigint")}).select(docs.columns)
+    known = staged(docs.where(~F.col("text").isin(first, second, third)).unionByName(odd), "odd-ids")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        known = staged(stage(spark, known, tables), "stage")
+        kept = {(r["doc_id"], r["text"]) for r in known.collect()}
+        assert {(None, first), (7, second), (7, third)} <= kept, name

@@ -85,11 +85,40 @@ def test_short_items_are_found_word_for_word_wherever_they_stand(spark):
     items = ["What is the capital of France?", "What is 12 + 30 * 4?", "Did Goethe or Schiller write Faust?",
              "How many apples does Anna buy for 12 dollars?"]
     texts = [f'Then she asked, "{item}" and left.' for item in items]
-    texts += [items[3].replace("Anna", "Bob"), texts[3].replace("12", "15"), "What is the capital of Spain?", "What is 13 + 30 * 4?"]  # the last is too short for other values
+    # With other values, these are everyday phrases.
+    texts += [items[3].replace("Anna", "Bob"), texts[3].replace("12", "15"), "What is the capital of Spain?", "What is 13 + 30 * 4?"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
     found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")).collect()
     assert {(r["doc_id"], r["item_id"], r["exact"]) for r in found} == {
-        (0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False), (5, 3, False), (6, 0, False)}
+        (0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True)}
+
+
+def test_everyday_questions_are_no_leaks(spark):
+    docs = spark.createDataFrame([(1, "How old is Bob now?"), (2, "What is the capital of Spain?"), (3, "How old is Anna now?")], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(1, "How old is Anna now?"), (2, "What is the capital of France?")], "item_id BIGINT, text STRING")
+    assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == {1, 2}
+
+
+def test_items_copied_word_for_word_equal_brute_force(spark):
+    draw, words = random.Random(8), [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    items = [draw.choices(words, k=draw.choice([4, 5, 7, 8, 12, 13, 30])) for _ in range(30)]
+    texts = []
+    for item in items * 6:
+        first = draw.randrange(len(item))
+        part = item[first: first + draw.randrange(1, 31)] if draw.random() < 0.7 else item
+        texts.append([*draw.choices(words, k=draw.randrange(9)), *part, *draw.choices(words, k=draw.randrange(9))])
+    expected = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            size = min(len(item), decontamination.WINDOW_WORDS)
+            held = {tuple(text[k: k + size]) for k in range(len(text) - size + 1)}
+            shared = {k + n for k in range(len(item) - size + 1) if tuple(item[k: k + size]) in held for n in range(size)}
+            if len(item) >= decontamination.LEAST_WORDS and len(shared) >= min(len(item), decontamination.SHARED_WORDS):
+                expected.add((i, j, len(shared)))
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{key} BIGINT, text STRING")
+                       for rows, key in ((texts, "doc_id"), (items, "item_id")))
+    found = decontamination.find_items(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["shared_words"]) for r in found} == expected and len(expected) > 40
 
 
 def test_values_may_have_more_words_than_the_items_own(spark):
