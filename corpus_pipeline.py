@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.llm import bpe, decontamination, jaccard_join, language_id
 from spotwatt.llm.queries import learn_languages, tokenizer_path
-from spotwatt.llm.storage import read_table, staged
+from spotwatt.llm.storage import read_table, row_key, staged
 
 # Texts of which the classifier is less sure are in none of the languages it knows.
 LEAST_SCORE = 0.3
@@ -20,10 +20,10 @@ LEAST_SCORE = 0.3
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in a known language, and set ``lang`` to what the text says."""
-    found = language_id.identify(docs.select(F.col("doc_id").alias("key"), "text"), learn_languages(docs))
+    found = language_id.identify(docs.select(row_key().alias("key"), "text"), learn_languages(docs))
     known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    known = known.select(F.col("key").alias("doc_id"), F.col("lang_pred").alias("_predicted")).dropDuplicates(["doc_id"])
-    return docs.join(known, "doc_id").withColumn("lang", F.col("_predicted")).select(docs.columns)
+    known = known.select(F.col("key").alias("_key"), F.col("lang_pred").alias("_predicted")).dropDuplicates(["_key"])
+    return docs.withColumn("_key", row_key()).join(known, "_key").withColumn("lang", F.col("_predicted")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
