@@ -58,6 +58,15 @@ def chosen_series(docs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def _wall_hour() -> Column:
+    """The wall-clock hour of reading ``r``: its own time, or its place ``pos`` in the month."""
+    start_of_month = F.try_make_timestamp_ntz(
+        F.col("year"), F.col("month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(
+        F.col("r.t").isNull(), start_of_month + F.make_dt_interval(F.lit(0), F.col("pos"))
+    ).otherwise(parse_wall_time(F.col("r.t")))
+
+
 def flatten_readings(docs: DataFrame, spread: bool = True, gross: bool = False) -> DataFrame:
     """Every reading of every chosen series, with ``fetched_at`` kept for ordering.
 
@@ -79,14 +88,9 @@ def flatten_readings(docs: DataFrame, spread: bool = True, gross: bool = False)
         F.col("m.month").alias("month"), use_netted.alias("netted"),
         F.posexplode(chosen).alias("pos", "r"),
     )
-    start_of_month = F.try_make_timestamp_ntz(
-        F.col("year"), F.col("month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    ts_local = F.when(
-        F.col("r.t").isNull(), start_of_month + F.make_dt_interval(F.lit(0), F.col("pos"))
-    ).otherwise(parse_wall_time(F.col("r.t")))
     readings = exploded.select(
         *_DOC_COLUMNS, "fetched_at", "month_pos", "month", F.col("pos").cast("int").alias("pos"),
-        ts_local.alias("ts_local"), (F.col("r.v") / 1000.0).alias("consumption_kwh"), "netted",
+        _wall_hour().alias("ts_local"), (F.col("r.v") / 1000.0).alias("consumption_kwh"), "netted",
     )
     return readings.where(F.col("ts_local").isNotNull() & F.col("consumption_kwh").isNotNull())
 
@@ -131,6 +135,30 @@ def consumption_readings(docs: DataFrame, zone: str = ZONE, gross: bool = False)
     return latest_readings(flat, zone).where(F.col("role") == "consumption")
 
 
+def net_and_gross_readings(docs: DataFrame) -> DataFrame:
+    """Per meter, role and hour: the last reading of the chosen series and the last raw one, in one pass.
+
+    ``net_kwh`` equals the reading that :func:`latest_readings` keeps, ``gross_kwh`` the
+    one it keeps with ``gross``; either is null if the hour has none.  A raw reading
+    that serves as both is unfolded once.
+    """
+    def placed(series: Column, net: Column, gross: Column) -> Column:
+        return F.transform(series, lambda r, i: F.struct(
+            i.alias("pos"), r.alias("r"), net.alias("net"), gross.alias("gross")))
+
+    netted, raw = F.col("m.hourly_values_netted"), F.col("m.hourly_values")
+    both = F.flatten(F.array_compact(F.array(
+        placed(raw, ~_non_empty(netted), F.lit(True)), placed(netted, F.lit(True), F.lit(False)))))
+    unfolded = month_elements(docs.repartition("doc_id")).select(
+        *_DOC_COLUMNS, "fetched_at", "month_pos", F.col("m.month").alias("month"), F.explode(both).alias("x"))
+    timed = unfolded.select("*", "x.*").select(
+        "meter_id", "role", _wall_hour().alias("ts_local"), "net", "gross",
+        F.struct("fetched_at", "doc_id", "month_pos", "pos", (F.col("r.v") / 1000.0).alias("kwh")).alias("reading"))
+    last = timed.where(F.col("ts_local").isNotNull() & F.col("reading.kwh").isNotNull()).groupBy("meter_id", "role", "ts_local").agg(
+        F.max(F.when(F.col("net"), F.col("reading"))).alias("net"), F.max(F.when(F.col("gross"), F.col("reading"))).alias("gross"))
+    return last.select("meter_id", "role", "ts_local", F.col("net.kwh").alias("net_kwh"), F.col("gross.kwh").alias("gross_kwh"))
+
+
 def netted_share(docs: DataFrame) -> DataFrame:
     """Per consumption meter and local month: how many deduplicated hours use netted readings.
 
