@@ -14,9 +14,9 @@ from collections.abc import Callable
 
 from pyspark import SparkConf
 
-from spotwatt.plans import jobs, pipeline, publish, stored, uploads
+from spotwatt.plans import jobs, pipeline, publish, quality, stored, uploads
 
-_MODULES = (stored, pipeline, uploads, jobs, publish)
+_MODULES = (stored, pipeline, uploads, jobs, publish, quality)
 
 
 def available_jobs() -> dict[str, Callable]:
