@@ -1,10 +1,12 @@
 """Joining similar texts with MinHash signatures.
 
 Texts are compared as sets of word shingles.  Each set has a signature of MinHash
-codes, cut into bands.  Similar sets share a band; the bands are as long as the
-target recall allows for a pair at the threshold.
-Sets with a common band and signatures that agree enough form clusters, and
-within a cluster every pair is verified on the shingles themselves.
+codes, which makes it a leaf in each tree of a forest: a tree is a prefix trie over
+codes of its own, kept as a sorted list of leaves.  Sets are compared from the
+longest common prefixes up.  Prefixes are shortened code by code, where sets are
+left to connect, until the trees together find a pair at the threshold with
+the target recall.  Sets whose signatures agree enough form clusters, and within a
+cluster every pair is verified on the shingles themselves.
 
 A cluster of n sets can hold n * n / 2 links, so links are never listed: they are
 counted where they are found, and only as many of them travel as it takes to
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.llm.components import connected_components
@@ -27,7 +29,7 @@ from spotwatt.llm.words import Words, mixed
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 20
-DEPTH = 8  # codes of a tree, before its prefixes are shortened
+DEPTH = 8  # codes of a leaf; common prefixes are at most this long
 TARGET_RECALL = 0.999
 # Signatures may agree this many standard deviations less than expected at the threshold.
 DEVIATIONS = 4.0
@@ -37,8 +39,8 @@ COMPARED_SETS = 512
 _ODD = np.uint32(0x9E3779B1)
 
 
-def prefix_depth(threshold: float, trees: int = TREES, depth: int = DEPTH, target: float = TARGET_RECALL) -> int:
-    """The longest prefix by which a forest finds pairs at ``threshold`` with the target recall."""
+def shortest_prefix(threshold: float, trees: int = TREES, depth: int = DEPTH, target: float = TARGET_RECALL) -> int:
+    """The length at which shortening ends: there the forest finds pairs at ``threshold`` with the target recall."""
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < target:
         depth -= 1
     return depth
@@ -123,30 +125,62 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _connect(root: np.ndarray, codes: np.ndarray, branch: np.ndarray, least: int) -> None:
+    """Give rows of different branches one ``root`` if their ``codes`` agree in ``least`` places, or if others connect them."""
+    for i in range(len(root) - 1):
+        if (root == root[0]).all():
+            return
+        others = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & (branch[i + 1:] != branch[i]))
+        alike = others[(codes[others] == codes[i]).sum(axis=1) >= least]
+        if len(alike):
+            joined = np.append(root[alike], root[i])
+            root[np.isin(root, joined)] = joined.min()
+
+
+def _climb(leaves: np.ndarray, codes: np.ndarray, least: int) -> np.ndarray:
+    """Connect the sorted ``leaves`` of a subtree, from its deepest nodes to its top; returns each leaf's root.
+
+    Any two leaves meet once, at the node where they part, and only if nothing
+    deeper has connected them.
+    """
+    shared = np.logical_and.accumulate(leaves[1:] == leaves[:-1], axis=1).sum(axis=1)
+    root = np.arange(len(leaves))
+    for length in np.unique(shared)[::-1]:
+        branch = np.append(0, np.cumsum(shared <= length))
+        cuts = np.flatnonzero(np.concatenate([[True], shared < length, [True]]))
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            _connect(root[first:last], codes[first:last], branch[first:last], least)
+    return root
+
+
 def _alike(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect the sets of a prefix whose signatures agree in ``least`` codes."""
-    for group in groups(batches, ["prefix", "low", "high"]):
-        codes = np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint8).reshape(group.num_rows, -1)
-        left, right = _sides(group)
-        close = [np.nonzero((codes[left[i: i + 32], None] == codes[None, right]).sum(2) >= least)
-                 for i in range(0, len(left), 32)]
-        a = np.concatenate([left[i * 32 + x] for i, (x, _) in enumerate(close)] or [left[:0]])
-        b = np.concatenate([right[y] for _, y in close] or [left[:0]])
-        root, ids = _roots(group.num_rows, a, b), group.column("set_id").to_numpy()
+    """Links that connect the sets of a subtree whose signatures agree in ``least`` codes."""
+    for group in groups(batches, ["subtree", "low", "high"]):
+        leaves, codes = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint8).reshape(group.num_rows, -1)
+                         for c in ("leaf", "codes"))
+        root, ids = _climb(leaves, codes, least), group.column("set_id").to_numpy()
         linked = root != np.arange(len(root))
         if linked.any():
             yield pa.record_batch([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
 
 def find_clusters(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Clusters of ``sets`` (set_id, codes) whose members may have links: ``set_id`` and ``cluster``."""
-    depth = prefix_depth(threshold)
-    codes, expected = TREES * depth, threshold + (1 - threshold) / 256
+    """Clusters of ``sets`` (set_id, codes) whose members may have links: ``set_id`` and ``cluster``.
+
+    A subtree holds the leaves that share the shortest prefix of a tree.  Subtrees are dealt
+    to tasks and sorted there, which lays out all their nodes.
+    """
+    codes, expected = TREES * DEPTH, threshold + (1 - threshold) / 256
     least = int(codes * expected - DEVIATIONS * (codes * expected * (1 - expected)) ** 0.5)
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(
-        tree, F.substring(F.col("codes"), tree * depth + 1, F.lit(depth))))
-    leaves = _dealt(sets.select("set_id", F.explode(prefixes).alias("prefix")), "prefix").join(sets, "set_id")
-    alike = (leaves.repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high")
+
+    def part(tree: Column, length: int) -> Column:
+        return F.substring(F.col("codes"), tree * DEPTH + 1, F.lit(length))
+
+    subtrees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.struct(
+        tree.alias("tree"), F.xxhash64(tree, part(tree, shortest_prefix(threshold))).alias("subtree")))
+    leaves = (_dealt(sets.select("set_id", F.inline(subtrees)), "subtree").join(sets, "set_id")
+              .withColumn("leaf", part(F.col("tree"), DEPTH)).drop("tree"))
+    alike = (leaves.repartition("subtree", "low", "high").sortWithinPartitions("subtree", "low", "high", "leaf")
              .mapInArrow(lambda b: _alike(b, least), "a BIGINT, b BIGINT"))
     return connected_components(alike, "clusters").withColumnsRenamed({"node": "set_id", "component": "cluster"})
 
@@ -199,10 +233,9 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
     shingle; texts without words link to none but share a class with equal ones;
     a null text is a class of its own.
     """
-    codes = TREES * prefix_depth(threshold)
     texts = documents.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
     members = staged(texts.mapInArrow(
-        lambda b: _features(b, codes), "doc_id BIGINT, text_key BIGINT, set_id BIGINT, codes BINARY"), "signatures")
+        lambda b: _features(b, TREES * DEPTH), "doc_id BIGINT, text_key BIGINT, set_id BIGINT, codes BINARY"), "signatures")
     members = members.withColumn("set_id", F.coalesce("set_id", "text_key"))
     sets = staged(
         members.where("set_id IS NOT NULL")

@@ -49,6 +49,27 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch, compared):
     assert kept.columns == table.columns
 
 
+def test_a_subtree_is_connected_from_its_deepest_nodes_up():
+    draw = np.random.default_rng(3)
+    for _ in range(50):
+        leaves = draw.integers(0, 2, (40, 4), np.uint8)
+        leaves = leaves[np.lexsort(leaves.T[::-1])]
+        codes = draw.integers(0, 3, (40, 12), np.uint8)
+        linked = (codes[:, None] == codes).sum(2) >= 8
+        root = np.arange(40)  # brute force: every pair of leaves is compared
+        while (new := np.where(linked, root, 40).min(1)).tolist() != root.tolist():
+            root = new
+        assert jaccard_join._climb(leaves, codes, 8).tolist() == root.tolist()
+
+
+def test_prefixes_are_shortened_until_the_target_recall():
+    for threshold in (0.5, 0.8, 0.95):
+        length = jaccard_join.shortest_prefix(threshold)
+        recall = [1 - (1 - threshold**n) ** jaccard_join.TREES for n in (length, length + 1)]
+        assert recall[0] >= jaccard_join.TARGET_RECALL or length == 1
+        assert recall[1] < jaccard_join.TARGET_RECALL or length == jaccard_join.DEPTH
+
+
 def test_no_documents_have_no_classes(spark):
     table = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     assert jaccard_join.similar_documents(table).count() == 0
