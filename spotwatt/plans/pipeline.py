@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.operators import costs, gaps, prices, readings
-from spotwatt.session import use_utc
+from spotwatt.operators import costs, estimates, gaps, load_shapes, prices, readings
+from spotwatt.session import shared_dir, use_utc
+from spotwatt.settings import DEFAULT_MARGIN
 from spotwatt.sources import (
     read_meter_documents,
     read_price_csv_lines,
@@ -90,6 +93,31 @@ def missing_cost_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.missing_hours(consumption, prices.price_file_values(read_price_csv_lines(spark, tables_dir)))
 
 
+def complete_hourly_costs(spark: SparkSession, tables_dir: str, margin: Decimal | str | float = DEFAULT_MARGIN) -> DataFrame:
+    """Hourly costs of each meter's whole period, with estimates for the hours that it did not report."""
+    use_utc(spark)
+    consumption = readings.consumption_readings(read_meter_documents(spark, tables_dir))
+    return estimates.complete_hourly_costs(consumption, prices.price_file_values(read_price_csv_lines(spark, tables_dir)), margin)
+
+
+def load_shape_groups(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Consumption meters grouped by the shape of their daily load, each against its group.
+
+    Writes ``shapes``, ``groups`` (each meter's) and ``centres`` as Parquet under ``output_dir``, a new folder
+    beside the session's checkpoints if not given.
+    """
+    use_utc(spark)
+    folder = (output_dir or shared_dir(spark, "load-shapes")).rstrip("/")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    shapes = stored(load_shapes.load_shapes(readings.consumption_readings(read_meter_documents(spark, tables_dir))), "shapes")
+    grouped = stored(load_shapes.group_shapes(shapes), "groups")
+    return load_shapes.against_centres(grouped, stored(load_shapes.group_centres(grouped), "centres"))
+
+
 def combine_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts and first and last hours of deduplicated readings per meter and of prices."""
     use_utc(spark)

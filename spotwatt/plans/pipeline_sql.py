@@ -182,6 +182,22 @@ SELECT meter_id, MIN(ts_local) AS first_ts_local, MAX(ts_local) AS last_ts_local
 FROM runs GROUP BY meter_id, cause, run
 """
 
+COMPLETE_HOURLY_COSTS_SQL = _READINGS + ", " + _FILE_PRICES + f"""
+, read AS (SELECT meter_id, ts_local, consumption_kwh FROM latest
+           WHERE role = 'consumption' AND date_trunc('hour', ts_local) = ts_local AND NOT {_SKIPPED}),
+every AS (SELECT meter_id, UNNEST(generate_series(MIN(ts_local), MAX(ts_local), INTERVAL 1 HOUR)) AS ts_local
+          FROM read GROUP BY meter_id),
+near AS (SELECT e.meter_id, e.ts_local, r.consumption_kwh AS kwh,
+                LAST_VALUE(r.consumption_kwh IGNORE NULLS) OVER (slot ROWS UNBOUNDED PRECEDING) AS before,
+                FIRST_VALUE(r.consumption_kwh IGNORE NULLS) OVER (slot ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS after
+         FROM every e LEFT JOIN read r ON r.meter_id = e.meter_id AND r.ts_local = e.ts_local
+         WINDOW slot AS (PARTITION BY e.meter_id, isodow(e.ts_local), hour(e.ts_local) ORDER BY e.ts_local)),
+filled AS (SELECT meter_id, ts_local, kwh IS NULL AS estimated,
+                  COALESCE(kwh, (before + after) / 2, before, after) AS consumption_kwh FROM near WHERE NOT {_SKIPPED})
+SELECT f.*, price_cents_per_kwh, consumption_kwh * (price_cents_per_kwh + 0.6) / 100 AS cost_eur
+FROM filled f LEFT JOIN file_prices p ON p.ts_local = f.ts_local
+"""
+
 _INTERVAL_REGEX = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})"
 
 _INTERVALS = f"""

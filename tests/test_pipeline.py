@@ -20,6 +20,7 @@ CASES = [
     ("price_interval_rows", ["fetch_id", "pos"]),
     ("current_spot_price", ["doc_id"]),
     ("missing_cost_hours", ["meter_id", "first_ts_local"]),
+    ("complete_hourly_costs", ["meter_id", "ts_local"]),
 ]
 
 
