@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_GROUPS = 4
-STARTS = 8  # clusterings from different first centres, of which the tightest counts
+STARTS = 6  # clusterings from different first centres, of which the tightest counts
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -31,10 +31,12 @@ def group_shapes(shapes: DataFrame, groups: int = DEFAULT_GROUPS, starts: int =
 
     ``shapes`` are read many times, so pass a stored table.
     """
-    if shapes.isEmpty():
-        return shapes.withColumn("group_id", F.lit(None).cast("int"))
+    few = [r["shape"] for r in shapes.select("shape").distinct().limit(groups + 1).collect()]
+    if len(few) <= groups:
+        group = F.array_position(F.array(*[F.lit(shape) for shape in few]), F.col("shape")) if few else F.lit(None)
+        return shapes.withColumn("group_id", group.cast("int"))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
-    models = [KMeans(k=groups, seed=seed, tol=0.0, maxIter=100, initSteps=5).fit(vectors) for seed in range(starts)]
+    models = [KMeans(k=groups, seed=seed, tol=0.0, maxIter=100, initSteps=8).fit(vectors) for seed in range(starts)]
     best = min(models, key=lambda m: (0 in m.summary.clusterSizes, m.summary.trainingCost))
     return best.transform(vectors).select(shapes["*"], (F.col("prediction") + 1).alias("group_id"))
 
