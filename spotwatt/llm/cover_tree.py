@@ -15,15 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.llm.storage import groups
 
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
-LEAF = 128  # points that a node keeps without children
-NONE = np.iinfo(np.int64).min
+# Blocks of queries that a task searches for together; they stay in memory, while candidates pass by.
+JOINT_BLOCKS = 64
+LEAF = 1024  # points that a node keeps without children
+CHILDREN = 16  # at most, of a node
+EXACT_FLOAT = 1 << 24  # integers up to here are exact in single precision
 
 
 @dataclass
@@ -59,7 +62,7 @@ class CoverTree:
             if last - first > LEAF and radius[node] > 0:
                 # Greedy cover: the farthest point not yet within half the radius opens the next child.
                 nearest, owner, middles = away, np.zeros(len(rows), np.int64), [middle]
-                while nearest.max() > radius[node] / 2 and len(middles) < LEAF:
+                while nearest.max() > radius[node] / 2 and len(middles) < CHILDREN:
                     middles.append(int(rows[nearest.argmax()]))
                     new = distances(rows, middles[-1])
                     owner[new < nearest] = len(middles) - 1
@@ -78,24 +81,39 @@ class Best:
     """The ``k`` best candidates of each query so far: higher scores first, then smaller ids."""
 
     def __init__(self, queries: int, k: int):
-        self.score = np.full((queries, k), NONE, np.int64)
+        self.score = np.full((queries, k), -np.inf)
         self.id = np.full((queries, k), np.iinfo(np.int64).max)
 
     def offer(self, first: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Consider candidates for the queries from ``first`` on, by rows of ``scores``."""
-        rows = np.flatnonzero((scores >= self.score[first: first + len(scores), -1:]).any(1))
-        if len(rows):
-            score = np.concatenate([self.score[first + rows], scores[rows]], axis=1)
-            every = np.concatenate([self.id[first + rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
-            top = np.lexsort((every, -np.maximum(score, NONE + 1)), axis=1)[:, : self.score.shape[1]]
-            self.score[first + rows] = np.take_along_axis(score, top, 1)
-            self.id[first + rows] = np.take_along_axis(every, top, 1)
+        """Consider candidates for the queries from ``first`` on, by rows of ``scores``; those of minus infinity are none."""
+        k, worst = self.score.shape[1], self.score[first: first + len(scores), -1]
+        rows = np.flatnonzero(scores.max(1) >= worst)
+        if not len(rows):
+            return
+        scores, least = scores[rows], worst[rows]
+        if len(ids) > k:  # of these candidates, too, only the k best count
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        score, found = scores[row, column].astype(np.float64), ids[column]
+        better = (score > worst[rows[row]]) | (found < self.id[first + rows[row], -1])
+        row = np.concatenate([row[better], np.repeat(np.arange(len(rows)), k)])
+        score = np.concatenate([score[better], self.score[first + rows].reshape(-1)])
+        found = np.concatenate([found[better], self.id[first + rows].reshape(-1)])
+        order = np.lexsort((found, -score, row))
+        count = np.bincount(row, minlength=len(rows))
+        top = order[(np.cumsum(count) - count)[:, None] + np.arange(k)]
+        self.score[first + rows], self.id[first + rows] = score[top], found[top]
 
 
 def search(queries: CoverTree, candidates: CoverTree, best: Best) -> None:
     """Add the ``candidates`` to the best of ``queries``, the most promising pairs of nodes first."""
     query_norm = np.sqrt((queries.centre**2).sum(1))
     norm = np.sqrt((candidates.centre**2).sum(1))
+    # No sum within a product exceeds the product of the lengths.
+    longest = (query_norm[0] + queries.radius[0]) * (norm[0] + candidates.radius[0])
+    precision = np.float32 if longest < EXACT_FLOAT else np.float64
+    asked, offered = queries.points.astype(precision), candidates.points.astype(precision)
+    own = np.flatnonzero(np.isin(candidates.ids, queries.ids))
 
     def bound(q: np.ndarray, c: np.ndarray) -> np.ndarray:
         product = (queries.centre[q] * candidates.centre[c]).sum(1)
@@ -110,8 +128,9 @@ def search(queries: CoverTree, candidates: CoverTree, best: Best) -> None:
             continue
         below_q, below_c = queries.children[q] or [q], candidates.children[c] or [c]
         if below_q == [q] and below_c == [c]:
-            scores = np.rint(queries.points[rows] @ candidates.points[columns].T).astype(np.int64)
-            scores[queries.ids[rows, None] == candidates.ids[None, columns]] = NONE
+            scores = asked[rows] @ offered[columns].T
+            for at in own[(own >= columns.start) & (own < columns.stop)]:
+                scores[queries.ids[rows] == candidates.ids[at], at - columns.start] = -np.inf
             best.offer(queries.begin[q], scores, candidates.ids[columns])
             continue
         pairs_q, pairs_c = np.repeat(below_q, len(below_c)), np.tile(below_c, len(below_q))
@@ -120,12 +139,14 @@ def search(queries: CoverTree, candidates: CoverTree, best: Best) -> None:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vectors of each block, which come one after another, as one row."""
+    """The vectors of each block, which come one after another, as one row; in the shortest integers that hold them."""
     for group in groups(batches, ["dims", "block"]):
         vectors = group.column("vector").combine_chunks().flatten().to_numpy()
+        least, most = vectors.min(), vectors.max()
+        kind = next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= least and most <= np.iinfo(t).max)
         yield pa.record_batch(
             [pa.array([group.column("dims")[0].as_py()], pa.int32()), pa.array([group.column("block")[0].as_py()], pa.int64()),
-             pa.array([group.column("vec_id").to_numpy().tobytes()]), pa.array([vectors.tobytes()])],
+             pa.array([group.column("vec_id").to_numpy().tobytes()]), pa.array([vectors.astype(kind).tobytes()])],
             ["dims", "block", "ids", "vectors"])
 
 
@@ -137,19 +158,37 @@ def _blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
         _packed, "dims INT, block BIGINT, ids BINARY, vectors BINARY"), count
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for group in groups(batches, ["dims", "block"]):
-        def tree(row: int, ids: str, vectors: str) -> CoverTree:
-            own = np.frombuffer(group.column(ids)[row].as_py(), np.int64)
-            return CoverTree.build(own, np.frombuffer(group.column(vectors)[row].as_py(), np.int64).reshape(len(own), -1))
+def _tree(dims: int, ids: bytes, vectors: bytes) -> CoverTree:
+    own = np.frombuffer(ids, np.int64)
+    width = len(vectors) // (len(own) * dims)
+    return CoverTree.build(own, np.frombuffer(vectors, f"i{width}").reshape(len(own), dims))
 
-        queries = tree(0, "query_ids", "queries")
-        best = Best(len(queries.ids), k)
-        for row in range(group.num_rows):
-            search(queries, tree(row, "ids", "vectors"), best)
-        found = best.score > NONE
-        yield pa.record_batch([pa.array(np.repeat(queries.ids, found.sum(1))), pa.array(best.id[found]), pa.array(best.score[found])],
-                              ["query_id", "vec_id", "score"])
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best of each part's candidates; in a part, which is one run of rows, the queries come first."""
+    part, asked = None, []
+
+    def found() -> Iterator[pa.RecordBatch]:
+        for queries, best in asked:
+            real = best.score > -np.inf
+            yield pa.record_batch([pa.array(np.repeat(queries.ids, real.sum(1))), pa.array(best.id[real]),
+                                   pa.array(best.score[real].astype(np.int64))], ["query_id", "vec_id", "score"])
+
+    for batch in batches:
+        for row in range(batch.num_rows):
+            dims, joint, piece, offered, ids, vectors = (
+                batch.column(c)[row].as_py() for c in ("dims", "joint", "slice", "offered", "ids", "vectors"))
+            if part != (dims, joint, piece):
+                yield from found()
+                part, asked = (dims, joint, piece), []
+            if not offered:
+                queries = _tree(dims, ids, vectors)
+                asked.append((queries, Best(len(queries.ids), k)))
+            elif asked:
+                candidates = _tree(dims, ids, vectors)
+                for queries, best in asked:
+                    search(queries, candidates, best)
+    yield from found()
 
 
 def top_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
@@ -161,20 +200,27 @@ def top_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     ``k``, ties to the smaller id.  Vectors of different length are not compared;
     null vectors and vectors with a null take no part.
 
-    Every block of queries meets every block of candidates.  The pairs are dealt to
-    as many tasks as there are shuffle partitions, and a task keeps only the best
-    of what it has seen.
+    Candidates are dealt to as many tasks as there are shuffle partitions.  Each task
+    holds up to ``JOINT_BLOCKS`` blocks of queries, lets its candidates pass by, block by block, and keeps
+    only the best.  So every candidate travels once for that many queries.
     """
-    slices = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = vectors.select("vec_id", F.col("vector").cast("array<bigint>").alias("vector"), F.size("vector").alias("dims"))
     whole = whole.where("vec_id IS NOT NULL AND vector IS NOT NULL AND dims > 0 AND NOT exists(vector, x -> x IS NULL)")
-    queries, groups_of_queries = _blocks(whole.where(is_query), BLOCK_QUERIES)
-    candidates, _ = _blocks(whole, BLOCK_VECTORS)
-    asked = queries.select("dims", "block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                           F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    offered = candidates.select("dims", "ids", "vectors", F.pmod("block", F.lit(slices)).cast("int").alias("slice"),
-                                F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups_of_queries - 1))).alias("block"))
-    met = asked.join(offered, ["dims", "block", "slice"]).sortWithinPartitions("dims", "block")
-    found = met.mapInArrow(lambda b: _search(b, k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    queries, query_blocks = _blocks(whole.where(is_query), BLOCK_QUERIES)
+    candidates, blocks = _blocks(whole, BLOCK_VECTORS)
+    joints, slices = -(-query_blocks // JOINT_BLOCKS), min(partitions, blocks)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+
+    asked = queries.select("dims", F.pmod("block", F.lit(joints)).alias("joint"), every(slices).alias("slice"),
+                           F.lit(False).alias("offered"), "ids", "vectors")
+    offered = candidates.select("dims", every(joints).alias("joint"), F.pmod("block", F.lit(slices)).alias("slice"),
+                                F.lit(True).alias("offered"), "ids", "vectors")
+    tasks = joints * slices
+    met = asked.unionByName(offered).repartitionById(tasks, (F.col("joint") * slices + F.col("slice")).cast("int"))
+    found = met.sortWithinPartitions("dims", "joint", "slice", "offered").mapInArrow(
+        lambda b: _search(b, k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

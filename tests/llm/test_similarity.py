@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spotwatt.llm import cover_tree, decontamination, jaccard_join, license_scan
@@ -205,3 +207,29 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     few = cover_tree.top_products(table.where("vec_id < 3"), "vec_id = 0", 5).collect()
     assert [r["rank"] for r in few] == [1, 2]
     assert cover_tree.top_products(table.where(F.lit(False)), "vec_id = 0", 5).count() == 0
+
+
+def test_joint_search_beyond_single_precision_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "BLOCK_QUERIES", 10)
+    monkeypatch.setattr(cover_tree, "JOINT_BLOCKS", 3)
+    monkeypatch.setattr(cover_tree, "BLOCK_VECTORS", 50)
+    vectors = np.random.default_rng(3).integers(-40_000, 40_000, (400, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, vector ARRAY<BIGINT>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in cover_tree.top_products(table, "vec_id % 4 = 0", 3).collect()}
+    for q in range(0, 400, 4):
+        order = [i for i in np.lexsort((np.arange(400), -(vectors @ vectors[q]))) if i != q][:3]
+        assert [found[q, rank] for rank in (1, 2, 3)] == [(i, vectors[i] @ vectors[q]) for i in order]
+
+
+def test_candidates_travel_once_however_many_queries(spark, monkeypatch):
+    def arrived(batches, k):
+        """Each task's bytes of vectors in place of what it finds."""
+        size = sum(len(v) for b in batches for v in b.column("vectors").to_pylist())
+        yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([0]), pa.array([size])], ["query_id", "vec_id", "score"])
+
+    monkeypatch.setattr(cover_tree, "BLOCK_QUERIES", 10)
+    monkeypatch.setattr(cover_tree, "BLOCK_VECTORS", 500)
+    monkeypatch.setattr(cover_tree, "_search", arrived)
+    table = spark.range(1000).selectExpr("id AS vec_id", "array(id, id + 1, id + 2, id + 3) AS vector")
+    sizes = [r["score"] for r in cover_tree.top_products(table, "vec_id % 10 = 0", 3).collect()]
+    assert 0 < sum(sizes) <= 1.5 * 1000 * 4 * 8
