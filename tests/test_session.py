@@ -1,6 +1,6 @@
 """Job output folders come from the session's shared checkpoint folder."""
 
-from spotwatt.session import shared_dir, use_utc
+from spotwatt.session import few_listing_tasks, shared_dir, use_utc
 
 
 def test_shared_dir_is_fresh_and_under_the_checkpoint_folder(spark):
@@ -19,3 +19,14 @@ def test_use_utc_pins_the_session_zone(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_files_are_listed_in_few_tasks_for_a_while(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text("made up\n")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(name)) <= spark.sparkContext.defaultParallelism
+        assert spark.read.text([str(tmp_path / f"{i}.txt") for i in range(40)]).count() == 40
+    assert spark.conf.get(name) == before
