@@ -28,8 +28,8 @@ LANE_TOKENS = 1024
 # Groups with more links than this are counted by distinct tokens instead of listed.
 LISTED_LINKS = 1024
 # Text whose links share one list of token pairs.
-BLOCK_BYTES = 8 << 20
-REMEMBERED_WORDS = 500_000
+BLOCK_BYTES = 4 << 20
+REMEMBERED_WORDS = 345_000
 
 _SPACE = "▁"
 _LINKED = ("block BIGINT, doc_id BIGINT, n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups_sha256 STRING, "
@@ -227,7 +227,8 @@ def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) ->
             pairs // size_b, pairs % size_b, np.bincount(which, minlength=len(pairs)))]
         yield pa.record_batch([pa.array([block]), *[pa.nulls(1, f.type) for f in list(schema)[1:-3]], *lists], schema=schema)
 
-    for batch in text_slices(batches, max_bytes=2 << 20):
+    def linked(batch: pa.RecordBatch) -> tuple[list[pa.Array], np.ndarray, np.ndarray, np.ndarray]:
+        """The documents' columns, each one's number of different links, and these links with how often they occur."""
         texts, n = batch.column("text"), batch.num_rows
         rows, ids_a, ends_a, first_a, ids_b, ends_b, first_b = _encoded(texts, encoder_a, lengths_a, encoder_b)
         n_a, n_b = cut_groups(ends_a, ends_b, first_a, first_b)
@@ -237,10 +238,13 @@ def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) ->
         np.add.at(counts[3], rows[text], n_a * n_b)
         digests = np.full(n, "", object)
         digests[rows] = _digests(ids_a, ids_b, n_a, n_b, np.diff(first_a) + np.diff(first_b))
-        linked, pairs, times = link_counts(ids_a, ids_b, n_a, n_b, text, size_b)
-        waiting.append(([batch.column("doc_id"), *map(pa.array, counts), pa.array(digests, pa.string())],
-                        np.bincount(rows[linked], minlength=n), pairs, times))
-        size += texts.nbytes
+        owner, pairs, times = link_counts(ids_a, ids_b, n_a, n_b, text, size_b)
+        return ([batch.column("doc_id"), *map(pa.array, counts), pa.array(digests, pa.string())],
+                np.bincount(rows[owner], minlength=n), pairs, times)
+
+    for batch in text_slices(batches, max_bytes=2 << 20):
+        waiting.append(linked(batch))
+        size += batch.column("text").nbytes
         if size >= BLOCK_BYTES:
             yield from flush()
             block, waiting, size = block + 1, [], 0
