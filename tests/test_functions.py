@@ -5,15 +5,21 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spotwatt.functions import (
+    existing_wall_time,
     format_local_with_offset,
+    instant_to_local,
     local_to_instant,
     parse_instant,
     parse_number,
     parse_price_text,
     parse_wall_time,
     round_half_up,
+    utc_wall_time,
     with_vat,
 )
+from spotwatt.operators.readings import consumption_readings
+from spotwatt.sources import read_meter_documents
+from tests.compare import data_dir
 
 
 def _one_column(spark, values, type_="string"):
@@ -63,3 +69,21 @@ def test_offsets_follow_daylight_saving(spark):
                    "2025-03-30T04:00:00+0300"]
     second_autumn = spark.createDataFrame([(dt.datetime(2025, 10, 26, 1, 0, tzinfo=dt.timezone.utc),)], "ts timestamp")
     assert second_autumn.select(format_local_with_offset(F.col("ts"))).first()[0] == "2025-10-26T03:00:00+0200"
+
+
+def test_wall_times_do_not_depend_on_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Half past one for the second time in New York.
+        row = spark.sql("SELECT TIMESTAMP '2024-11-03T06:30:00Z' AS ts").select(
+            utc_wall_time(F.col("ts")).cast("string"), instant_to_local(F.col("ts")).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("2024-11-03 06:30:00", "2024-11-03 08:30:00")
+
+
+def test_the_time_of_a_reading_is_parsed_once_whatever_is_asked_of_it(spark):
+    wall = F.col("ts_local")
+    plan = consumption_readings(read_meter_documents(spark, data_dir("odd"))).where(existing_wall_time(wall) == wall)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
