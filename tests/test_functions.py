@@ -18,8 +18,7 @@ from spotwatt.functions import (
     with_vat,
 )
 from spotwatt.operators.readings import consumption_readings
-from spotwatt.sources import read_meter_documents
-from tests.compare import data_dir
+from spotwatt.sources import SCHEMAS
 
 
 def _one_column(spark, values, type_="string"):
@@ -84,6 +83,8 @@ def test_wall_times_do_not_depend_on_the_session_zone(spark):
 
 
 def test_the_time_of_a_reading_is_parsed_once_whatever_is_asked_of_it(spark):
+    months = [(1, [("2025-01-01T00:00:00", 1.0)], [])]  # made up for the test
+    docs = spark.createDataFrame([(1, "1", "consumption", 2025, dt.datetime(2025, 2, 1), months)], SCHEMAS["meter_documents"])
     wall = F.col("ts_local")
-    plan = consumption_readings(read_meter_documents(spark, data_dir("odd"))).where(existing_wall_time(wall) == wall)._jdf.queryExecution().optimizedPlan().toString()
+    plan = consumption_readings(docs).where(existing_wall_time(wall) == wall)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 1
