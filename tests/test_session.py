@@ -1,6 +1,6 @@
 """Job output folders come from the session's shared checkpoint folder."""
 
-from spotwatt.session import few_listing_tasks, shared_dir, use_utc
+from spotwatt.session import few_listing_tasks, shared_dir, small_caches_in_few_tasks, use_utc
 
 
 def test_shared_dir_is_fresh_and_under_the_checkpoint_folder(spark):
@@ -30,3 +30,16 @@ def test_files_are_listed_in_few_tasks_for_a_while(spark, tmp_path):
         assert int(spark.conf.get(name)) <= spark.sparkContext.defaultParallelism
         assert spark.read.text([str(tmp_path / f"{i}.txt") for i in range(40)]).count() == 40
     assert spark.conf.get(name) == before
+
+
+def test_a_small_cached_result_has_few_parts_for_a_while(spark):
+    name = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(name)
+    with small_caches_in_few_tasks(spark):
+        cached = spark.range(100).selectExpr("id % 50 AS k").groupBy("k").count().persist()
+        try:
+            assert cached.count() == 50
+            assert cached.rdd.getNumPartitions() == 1
+        finally:
+            cached.unpersist()
+    assert spark.conf.get(name) == before
