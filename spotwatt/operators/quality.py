@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.time import instant_to_local
 from spotwatt.operators.dedupe import keep_last
 from spotwatt.operators.joins import broadcast_if_small
-from spotwatt.operators.readings import flatten_readings
+from spotwatt.operators.readings import flatten_readings, reading_parts
 from spotwatt.settings import DEFAULT_MARGIN, ZONE
 
 # Stored costs are rounded; values further apart than this differ.
@@ -27,7 +27,9 @@ def reading_revisions(docs: DataFrame, prices: DataFrame, margin: Decimal | str
     out, and repeated documents change nothing.
     """
     value, place = F.col("consumption_kwh").alias("kwh"), ["month_pos", "pos"]
-    hours = flatten_readings(docs.where(F.col("role") == "consumption")).groupBy("meter_id", "ts_local").agg(
+    docs = docs.where(F.col("role") == "consumption")
+    parts = reading_parts(docs)
+    hours = flatten_readings(docs, parts=parts).repartition(parts, "meter_id", "ts_local").groupBy("meter_id", "ts_local").agg(
         F.min(F.struct("fetched_at", "doc_id", *[(-F.col(c)).alias(c) for c in place], value)).alias("first"),
         F.max(F.struct("fetched_at", "doc_id", *place, value)).alias("latest"))
     priced = hours.join(broadcast_if_small(prices.select("ts_local", "price_cents_per_kwh")), "ts_local")

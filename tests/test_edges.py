@@ -220,3 +220,12 @@ def test_description_rule_matches_the_sentence_exactly(spark):
     got = {r["customer_id"]: r["consumption_meter_id"]
            for r in customers.metering_points(meta, rule="description").collect()}
     assert got == {"exact": "a", "padded": None, "decomposed": None, "no_period": None}
+
+
+def test_more_documents_give_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    t0 = dt.datetime(2025, 2, 1, tzinfo=UTC)
+    docs = _docs(spark, [_doc(i, t0, [_month(1, raw=[{"t": None, "v": float(i)}])], meter=f"m{i % 5}") for i in range(10)])
+    monkeypatch.setattr(readings, "DOCUMENTS_PER_TASK", 1)
+    latest = readings.consumption_readings(docs)
+    assert latest.rdd.getNumPartitions() == 10
+    assert {r["meter_id"]: r["doc_id"] for r in latest.collect()} == {f"m{i}": i + 5 for i in range(5)}
