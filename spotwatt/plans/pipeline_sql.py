@@ -198,6 +198,32 @@ SELECT f.*, price_cents_per_kwh, consumption_kwh * (price_cents_per_kwh + 0.6) /
 FROM filled f LEFT JOIN file_prices p ON p.ts_local = f.ts_local
 """
 
+_APART = "list_transform(centres, lambda c: list_distance(c, shape))"
+
+# Moves centres to the mean of their nearest shapes until they stay, from 50 different starts, of which the tightest counts.
+# Groups are numbered by their centres here; the job may number them otherwise, or find others that are nearly as tight.
+LOAD_SHAPE_GROUPS_SQL = f"""
+WITH RECURSIVE hourly AS (
+  {_READINGS} SELECT meter_id, hour(ts_local) AS hour, AVG(consumption_kwh) AS mean, SUM(consumption_kwh) AS kwh, COUNT(*) AS n
+  FROM latest WHERE role = 'consumption' GROUP BY 1, 2),
+shapes AS MATERIALIZED (
+  SELECT meter_id, list(mean / total ORDER BY hour) AS shape, SUM(kwh) / SUM(n) AS mean_kwh
+  FROM (SELECT *, SUM(mean) OVER (PARTITION BY meter_id) AS total FROM hourly) WHERE total > 0 GROUP BY 1 HAVING COUNT(*) = 24),
+tries AS (
+  SELECT start, list(shape ORDER BY md5(concat(start, CAST(shape AS VARCHAR))))[:4] AS centres
+  FROM (SELECT DISTINCT shape FROM shapes), range(50) AS s(start) GROUP BY 1
+  UNION
+  SELECT start, list(centre ORDER BY centre) FROM (
+    SELECT start, near, list(mean ORDER BY hour) AS centre FROM (
+      SELECT start, near, hour, round(AVG(shape[hour]), 12) AS mean
+      FROM (SELECT start, shape, list_position({_APART}, list_min({_APART})) AS near FROM tries, shapes), range(1, 25) AS h(hour)
+      GROUP BY 1, 2, 3) GROUP BY 1, 2) GROUP BY 1),
+best AS (SELECT centres FROM tries, shapes GROUP BY start, centres ORDER BY len(centres) DESC, SUM(list_min({_APART}) ** 2) LIMIT 1),
+grouped AS (SELECT meter_id, mean_kwh, list_min({_APART}) AS distance,
+                   CAST(list_position({_APART}, list_min({_APART})) AS INTEGER) AS group_id FROM shapes, best)
+SELECT meter_id, group_id, distance, mean_kwh, MEDIAN(mean_kwh) OVER (PARTITION BY group_id) AS group_median_kwh FROM grouped
+"""
+
 _INTERVAL_REGEX = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})"
 
 _INTERVALS = f"""

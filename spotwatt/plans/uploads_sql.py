@@ -122,3 +122,39 @@ FROM points p JOIN hours h ON h.meter_id = p.consumption_meter_id
 WHERE p.production_meter_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def _state(**values: str) -> str:
+    """A struct that serves both as an hour's input and as the battery's state and sums after an hour."""
+    fields = ("change", "price", "level", "charged", "discharged", "saved")
+    return "{" + ", ".join(f"'{name}': CAST({values.get(name, '0')} AS DOUBLE)" for name in fields) + "}"
+
+
+_LEVEL = "least(10, greatest(0, r.level + h.change))"
+_FALL = f"greatest(0, r.level - {_LEVEL})"
+_AFTER_HOUR = _state(level=_LEVEL, charged=f"r.charged + greatest(0, {_LEVEL} - r.level)", discharged=f"r.discharged + {_FALL}",
+                     saved=f"r.saved + {_FALL} * h.price")
+
+# Goes month by month, as each month starts with the level that the one before it left.
+HOME_BATTERY_SAVINGS_SQL = f"""
+WITH RECURSIVE points AS ({METERING_POINTS_SQL}),
+net AS ({_READINGS} SELECT * FROM latest WHERE role = 'production'),
+gross AS ({_readings("m.hourly_values")} SELECT * FROM latest WHERE role = 'consumption'),
+{_SPOT},
+hours AS (SELECT p.customer_id, strftime(g.ts_local, '%Y-%m') AS month, g.ts_local,
+                 {_state(change="n.consumption_kwh - g.consumption_kwh", price="(s.price_cents_per_kwh + 0.6) / 100")} AS h
+          FROM points p JOIN gross g ON g.meter_id = p.consumption_meter_id
+               JOIN net n ON n.meter_id = p.production_meter_id AND n.ts_local = g.ts_local
+               JOIN spot s ON s.ts_local = g.ts_local),
+monthly AS (SELECT customer_id, month, list(h ORDER BY ts_local) AS hours FROM hours GROUP BY 1, 2),
+months AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY month) AS n FROM monthly),
+walk AS (SELECT customer_id, CAST(NULL AS VARCHAR) AS month, n - 1 AS n, CAST(0 AS BIGINT) AS hours, {_state()} AS run
+         FROM months WHERE n = 1
+         UNION ALL
+         SELECT m.customer_id, m.month, m.n, len(m.hours),
+                list_reduce(m.hours, lambda r, h: {_AFTER_HOUR}, {_state(level="w.run.level")})
+         FROM walk w JOIN months m ON m.customer_id = w.customer_id AND m.n = w.n + 1)
+SELECT customer_id, month, hours, round(run.charged, 8) AS charged_kwh, round(run.discharged, 8) AS discharged_kwh,
+       round(run.saved, 8) AS saved_eur, round(run.level, 8) AS level_kwh
+FROM walk WHERE n > 0
+"""

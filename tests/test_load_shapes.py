@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from spotwatt.operators import load_shapes
-from spotwatt.plans import pipeline
-from tests.compare import data_dir
+from spotwatt.plans import pipeline, pipeline_sql
+from tests.compare import assert_frames_match, data_dir, duckdb_frame
 
 
 def test_each_meter_is_nearest_to_its_own_centre(spark, tmp_path):
@@ -27,6 +27,17 @@ def test_each_meter_is_nearest_to_its_own_centre(spark, tmp_path):
         assert r["distance"] <= min(apart.values()) + 1e-9
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_same_meters_in_groups_as_tight_as_those_of_the_reference_sql(spark, tmp_path, scale):
+    found = pipeline.load_shape_groups(spark, data_dir(scale), str(tmp_path / "out"))
+    expected = duckdb_frame(data_dir(scale), pipeline_sql.LOAD_SHAPE_GROUPS_SQL)
+    assert found.columns == list(expected.columns)
+    assert_frames_match(found.select("meter_id", "mean_kwh"), expected[["meter_id", "mean_kwh"]], ["meter_id"])
+    assert sorted(set(expected["group_id"])) == [1, 2, 3, 4]
+    tightest = (expected["distance"] ** 2).sum()
+    assert tightest / 1.3 <= sum(r["distance"] ** 2 for r in found.collect()) <= 1.3 * tightest
+
+
 def test_groups_are_as_tight_as_the_best_of_all_groupings(spark):
     points = np.random.default_rng(1).random((9, 3)).round(3)
     table = spark.createDataFrame([(str(i), p.tolist()) for i, p in enumerate(points)], "meter_id STRING, shape ARRAY<DOUBLE>")
